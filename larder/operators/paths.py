@@ -1,9 +1,10 @@
 """Iterative graph algorithms as DataFrame loops.
 
-Each round is a join of the frontier with the edge list; the driver only
-checks whether the frontier is empty. Lineage is cut with reliable checkpoints
-every few rounds, and a round limit raises instead of returning a partial
-answer.
+Each round is a join over the current table of pairs. Where the number of
+rounds is data-dependent (the referral closure) the driver only checks
+whether the frontier (or the set of improved pairs) is empty, and a round
+limit raises instead of returning a partial answer.
+Lineage is cut with reliable checkpoints every few rounds.
 """
 
 from __future__ import annotations
@@ -55,44 +56,51 @@ def referral_reach(referred_edges: DataFrame, users: DataFrame, k: int = 10) ->
     return top_k(reach, [], [F.desc("reach"), "name"], k).select("rank", "name", "reach").orderBy("rank")
 
 
-def fewest_hop_paths(zone_graph: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """For every ordered pair of different zones, the fewest-hop path, ties by km then path as text.
+def _best_pairs_by_doubling(seed: DataFrame, rank_cols: list[str], join_path: bool,
+                            max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Best path per ordered pair, by path doubling (min-plus squaring).
 
-    Breadth-first from all zones at once: round h keeps, for each newly reached
-    (origin, destination), the best (km, path) among paths of h hops. A best
-    h-hop path always extends a best (h-1)-hop path, so keeping one path per
-    pair and round is exact.
+    ``seed`` holds one-edge paths ``(origin, destination, hops, km[, path])``.
+    After round r the table holds the best path of at most 2^r hops per pair:
+    a best path of length L splits after its first 2^(r-1) edges into two best
+    paths, so combining the table with itself on the middle zone and keeping
+    the minimum of ``struct(rank_cols)`` per pair is exact. It stops when no
+    pair changes, after about log2(diameter) rounds.
     """
-    edges = zone_graph.select(F.col("src").alias("_at"), F.col("dst").alias("_to"), F.col("km").cast("long").alias("_km"))
-    edges = cut_lineage(edges)
-    origins = zone_graph.select(F.col("src").alias("origin")).distinct()
-    frontier = origins.select("origin", F.col("origin").alias("destination"), F.lit(0).alias("hops"),
-                              F.lit(0).cast("long").alias("km"), F.array(F.col("origin")).alias("path"))
-    frontier = cut_lineage(frontier)
-    reached = frontier.select("origin", "destination")
-    found = None
+    cols = ["origin", "destination", *rank_cols]
+
+    def keep_best(df: DataFrame) -> DataFrame:
+        return (df.groupBy("origin", "destination").agg(F.min(F.struct(*rank_cols)).alias("b"))
+                .select("origin", "destination", *[f"b.{c}" for c in rank_cols]))
+
+    best = cut_lineage(keep_best(seed))
     for round_no in range(1, max_rounds + 1):
-        cand = (frontier.join(edges, F.col("destination") == F.col("_at"))
-                .select("origin", F.col("_to").alias("destination"), (F.col("hops") + 1).alias("hops"),
-                        (F.col("km") + F.col("_km")).alias("km"), F.concat("path", F.array("_to")).alias("path"))
-                .join(reached, ["origin", "destination"], "left_anti"))
-        best = cand.groupBy("origin", "destination").agg(F.min(F.struct("hops", "km", "path")).alias("b"))
-        nxt = cut_lineage(best.select("origin", "destination", "b.hops", "b.km", "b.path"))
-        if nxt.isEmpty():
-            break
-        found = nxt if found is None else found.unionByName(nxt)
-        reached = reached.unionByName(nxt.select("origin", "destination"))
-        if round_no % CHECKPOINT_EVERY == 0:
-            found = cut_lineage(found)
-            reached = cut_lineage(reached)
-        frontier = nxt
-    else:
-        raise RoundLimitExceeded(f"shortest paths did not converge in {max_rounds} rounds")
-    spark = zone_graph.sparkSession
-    if found is None:
-        return spark.createDataFrame([], "origin string, destination string, path array<string>, hops int, km bigint")
-    return found.filter(F.col("origin") != F.col("destination")).select(
-        "origin", "destination", "path", F.col("hops").cast("int").alias("hops"), F.col("km").cast("long").alias("km"))
+        left = best.alias("l")
+        right = best.alias("r")
+        joined = left.join(right, F.col("l.destination") == F.col("r.origin")).filter(
+            F.col("l.origin") != F.col("r.destination"))
+        combined = {c: F.col(f"l.{c}") + F.col(f"r.{c}") for c in ("hops", "km")}
+        if join_path:
+            combined["path"] = F.concat(F.col("l.path"), F.slice(F.col("r.path"), 2, 1 << 30))
+        cand = joined.select(F.col("l.origin").alias("origin"), F.col("r.destination").alias("destination"),
+                             *[combined[c].alias(c) for c in rank_cols])
+        merged = keep_best(best.select(*cols).unionByName(cand))
+        merged = cut_lineage(merged) if round_no % CHECKPOINT_EVERY == 0 else merged.persist()
+        changed = merged.join(best, cols, "left_anti").count()
+        best = merged
+        if changed == 0:
+            return best
+    raise RoundLimitExceeded(f"path doubling did not converge in {max_rounds} rounds")
+
+
+def fewest_hop_paths(zone_graph: DataFrame) -> DataFrame:
+    """For every ordered pair of different zones, the fewest-hop path, ties by km then path as text."""
+    seed = zone_graph.filter(F.col("src") != F.col("dst")).select(
+        F.col("src").alias("origin"), F.col("dst").alias("destination"), F.lit(1).alias("hops"),
+        F.col("km").cast("long").alias("km"), F.array("src", "dst").alias("path"))
+    best = _best_pairs_by_doubling(seed, ["hops", "km", "path"], join_path=True)
+    return best.select("origin", "destination", "path", F.col("hops").cast("int").alias("hops"),
+                       F.col("km").cast("long").alias("km"))
 
 
 def distance_matrix(paths: DataFrame) -> DataFrame:
@@ -105,36 +113,16 @@ def distance_matrix(paths: DataFrame) -> DataFrame:
     return both.groupBy("zone_a", "zone_b").agg(F.min_by("km", "_pref").cast("long").alias("km"))
 
 
-def shortest_km(zone_graph: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def shortest_km(zone_graph: DataFrame) -> DataFrame:
     """Smallest total km for every ordered reachable pair, with the fewest hops among such paths.
 
-    Bellman-Ford relaxation over (km, hops) from all zones at once; only pairs
-    that improved are extended in the next round. Link lengths are positive,
-    so it converges.
+    Min-plus squaring over (km, hops); link lengths are positive, so a best
+    path never repeats a zone and the doubling converges.
     """
-    edges = cut_lineage(zone_graph.select(F.col("src").alias("_at"), F.col("dst").alias("_to"),
-                                          F.col("km").cast("long").alias("_km")))
-    best = cut_lineage(zone_graph.select(F.col("src").alias("origin")).distinct().select(
-        "origin", F.col("origin").alias("destination"), F.lit(0).cast("long").alias("km"), F.lit(0).alias("hops")))
-    frontier = best
-    for _ in range(1, max_rounds + 1):
-        cand = (frontier.join(edges, F.col("destination") == F.col("_at"))
-                .select("origin", F.col("_to").alias("destination"), (F.col("km") + F.col("_km")).alias("km"),
-                        (F.col("hops") + 1).alias("hops"))
-                .groupBy("origin", "destination").agg(F.min(F.struct("km", "hops")).alias("c")))
-        improved = (cand.join(best.select("origin", "destination", F.struct("km", "hops").alias("o")),
-                              ["origin", "destination"], "left")
-                    .filter(F.col("o").isNull() | (F.col("c") < F.col("o")))
-                    .select("origin", "destination", "c.km", "c.hops"))
-        improved = cut_lineage(improved)
-        if improved.isEmpty():
-            break
-        best = cut_lineage(best.join(improved.select("origin", "destination"), ["origin", "destination"], "left_anti")
-                           .unionByName(improved))
-        frontier = improved
-    else:
-        raise RoundLimitExceeded(f"km distances did not converge in {max_rounds} rounds")
-    return best.filter(F.col("origin") != F.col("destination"))
+    seed = zone_graph.filter(F.col("src") != F.col("dst")).select(
+        F.col("src").alias("origin"), F.col("dst").alias("destination"), F.col("km").cast("long").alias("km"),
+        F.lit(1).alias("hops"))
+    return _best_pairs_by_doubling(seed, ["km", "hops"], join_path=False)
 
 
 def km_distance_matrix(zone_graph: DataFrame) -> DataFrame:
@@ -155,7 +143,8 @@ def bounded_walks(zone_graph: DataFrame, origin: str, max_hops: int = 4, k: int
     """The k shortest walks (by km, then hops, then path) of 1..max_hops edges from ``origin``.
 
     A directed edge is used at most once per walk; zones may repeat. The walk
-    must end somewhere other than the origin.
+    must end somewhere other than the origin. The zone graph is a fixed-size
+    reference table, so it is broadcast to every level's join.
     """
     edges = zone_graph.select(F.col("src").alias("_at"), F.col("dst").alias("_to"), F.col("km").cast("long").alias("_km"))
     walks = zone_graph.sparkSession.createDataFrame([(origin,)], "last string").select(
@@ -163,12 +152,12 @@ def bounded_walks(zone_graph: DataFrame, origin: str, max_hops: int = 4, k: int
         F.lit(0).cast("long").alias("km"), F.lit(0).alias("hops"))
     levels = []
     for _ in range(max_hops):
-        walks = (walks.join(edges, F.col("last") == F.col("_at"))
+        walks = (walks.join(F.broadcast(edges), F.col("last") == F.col("_at"))
                  .withColumn("_edge", F.concat_ws("\u0000", "_at", "_to"))
                  .filter(~F.array_contains("used", F.col("_edge")))
                  .select(F.col("_to").alias("last"), F.concat("path", F.array("_to")).alias("path"),
                          F.concat("used", F.array("_edge")).alias("used"), (F.col("km") + F.col("_km")).alias("km"),
-                         (F.col("hops") + 1).alias("hops")))
+                         (F.col("hops") + 1).alias("hops"))).persist()
         levels.append(walks)
     allw = levels[0]
     for lv in levels[1:]:
