@@ -98,14 +98,14 @@ def nearest_neighbor_routes(pending: DataFrame, matrix: DataFrame) -> DataFrame:
 
     def km_from(cur_place, cur_dist, place):
         return F.when(cur_place == place, F.lit(0)).otherwise(
-            F.coalesce(F.element_at(cur_dist, place), F.lit(UNREACHABLE_KM))).cast("long")
+            F.coalesce(F.try_element_at(cur_dist, place), F.lit(UNREACHABLE_KM))).cast("long")
 
     def step(state, _):
         todo = state["todo"]
         scored = F.transform(todo, lambda x, i: F.struct(km_from(state["place"], state["dist"], x["place"]).alias("km"),
                                                         x["oldest"].alias("oldest"), i.alias("i")))
         best = F.array_min(scored)
-        chosen = F.element_at(todo, best["i"] + 1)
+        chosen = F.try_element_at(todo, best["i"] + 1)
         visit = F.struct(chosen["place"].alias("place"), best["km"].alias("km"), chosen["n"].alias("n"))
         return F.struct(chosen["place"].alias("place"), chosen["dist"].alias("dist"),
                         F.filter(todo, lambda x: x["place"] != chosen["place"]).alias("todo"),
