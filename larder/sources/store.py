@@ -35,8 +35,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Read a table; pass ``schema`` for tables that may still be empty (nothing to infer from)."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
 def ensure_table(spark: SparkSession, path: str, schema, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
