@@ -52,7 +52,7 @@ def peak_hours(orders: DataFrame, bookings: DataFrame) -> DataFrame:
     agg = both.groupBy(F.hour("ts").alias("hour"), F.dayofweek("ts").alias("weekday")).agg(
         F.sum("r").cast("long").alias("reservations"), F.coalesce(F.sum("g"), F.lit(0)).cast("long").alias("guests"),
         F.sum("o").cast("long").alias("orders"), F.sum("v").alias("_rev"))
-    day = F.date_add(F.lit("2023-12-31").cast("date"), F.col("weekday"))  # 2024-01-01 is a Monday
+    day = F.date_add(F.lit("2023-12-30").cast("date"), F.col("weekday"))  # 2023-12-31 was a Sunday
     return (agg.select("hour", "weekday", weekday_name(day).alias("weekday_name"),
                        F.col("weekday").isin(1, 7).cast("int").alias("is_weekend"), "reservations", "guests", "orders",
                        F.coalesce(round_money(F.col("_rev")), F.lit(0.0)).alias("revenue"))
