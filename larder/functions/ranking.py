@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import cut_lineage
+
 OrderSpec = Sequence[Column | str]
 
 
@@ -31,7 +33,9 @@ def sequence_number(df: DataFrame, keys: Sequence[str], order: OrderSpec, name:
     """Add ``name`` = 1-based position of each row within its group by ``order`` (a total order)."""
     pid = "_seq_part"
     local = "_seq_local"
-    ranged = df.orderBy(*[F.col(k) for k in keys], *order).withColumn(pid, F.spark_partition_id())
+    # Materialised once: both branches below must see the same range partitions, and a recomputed range
+    # sort may sample different bounds when its input comes from a shuffle.
+    ranged = cut_lineage(df.orderBy(*[F.col(k) for k in keys], *order).withColumn(pid, F.spark_partition_id()))
     numbered = ranged.withColumn(local, F.row_number().over(Window.partitionBy(pid, *keys).orderBy(*order)))
     counts = ranged.groupBy(pid, *keys).agg(F.count(F.lit(1)).alias("_seq_n"))
     before = Window.partitionBy(*keys).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
