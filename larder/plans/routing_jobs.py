@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.operators import routing as R
 from larder.plans.context import JobContext
 from larder.plans.graph_jobs import GraphBuild
+from larder.session import cut_lineage
 
 COURIERS = 2
 
@@ -27,9 +28,10 @@ class RoutingBuild:
 
     @property
     def pending(self) -> DataFrame:
+        """The queue, materialised once: assignment, routes and documents all read it."""
         c = self.ctx.canon
-        return self._memo("p", lambda: R.pending_deliveries(c.orders, c.users, c.restaurants,
-                                                            self.graph.zones_of_restaurants))
+        return self._memo("p", lambda: cut_lineage(R.pending_deliveries(c.orders, c.users, c.restaurants,
+                                                                        self.graph.zones_of_restaurants)))
 
     @property
     def assignment(self) -> DataFrame:
