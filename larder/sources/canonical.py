@@ -6,8 +6,8 @@ with a ``reason`` column. Enum spellings are trimmed and lower-cased, missing
 flags take their defaults, times become 'HH:MM:SS', repeated copies collapse
 and, for orders, the latest version of each order wins.
 
-Repeated copies are collapsed with aggregations (``max_by`` / ``first`` per
-id), which Spark combines map-side, so an id with very many copies never
+Repeated copies are collapsed with aggregations (per-id maximum, ``first``
+per id), which Spark combines map-side, so an id with very many copies never
 reaches one task as a whole.
 """
 
@@ -85,10 +85,13 @@ def parse_items(text):
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
-    """One raw row per order id: the version with the greatest updated_at (identical copies count once)."""
-    others = [c for c in raw.columns if c != "id"]
-    latest = raw.groupBy("id").agg(F.max_by(F.struct(*others), F.col("updated_at")).alias("_v"))
-    return latest.select("id", *[F.col("_v")[c].alias(c) for c in others])
+    """One raw row per order id: the version with the greatest updated_at (identical copies count once).
+
+    Written as a per-id maximum, a semi-join and ``dropDuplicates`` rather than one ``max_by`` over a struct of
+    all columns: each step combines map-side, and a downstream query that needs few columns reads only those.
+    """
+    newest = raw.groupBy("id").agg(F.max("updated_at").alias("updated_at"))
+    return raw.join(newest, ["id", "updated_at"], "left_semi").dropDuplicates(["id"]).select(*raw.columns)
 
 
 def canonical_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
