@@ -1,7 +1,7 @@
 """Iterative graph algorithms as DataFrame loops.
 
 Each round is a join over the current table of pairs. Where the number of
-rounds is data-dependent (the referral closure) the driver only checks
+rounds is data-dependent (the referral closure) the Spark driver only checks
 whether the frontier (or the set of improved pairs) is empty, and a round
 limit raises instead of returning a partial answer.
 Lineage is cut with reliable checkpoints every few rounds.

@@ -1,6 +1,6 @@
 """Path-based table store: overwrite whole tables or only the partitions present.
 
-Writes go through Spark's writers on the executors; nothing passes through the
+Writes go through Spark's writers on the executors; nothing passes through the Spark
 driver. A table that must exist even when empty is created with its schema.
 """
 
