@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_ROWS = 1000
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 
 
 def bound_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> None:
@@ -29,6 +29,17 @@ def in_training_part(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 != 1, F.lit(False))
 
 
+def split_words(text: Column) -> Column:
+    """The words of a text: runs of anything but ASCII white space. A text without words gives one empty string."""
+    return F.split(F.btrim(text, F.lit(WHITE_SPACE)), r"[\x20\x09-\x0D]+")
+
+
+def word_count(text: Column) -> Column:
+    """The number of words in a text; 0 for null."""
+    has_words = F.length(F.btrim(text, F.lit(WHITE_SPACE))) > 0
+    return F.when(has_words, F.size(split_words(text))).otherwise(0).cast("long")
+
+
 def word_lists(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of all texts in a row, and the n + 1 offsets at which each text's words begin.
 
