@@ -55,9 +55,12 @@ def resemblance(left: Column, right: Column, k: int = SIZE) -> Column:
 
 
 def containment(part: Column, whole: Column, k: int = SIZE) -> Column:
-    """Estimated share of the shingles of ``part`` that ``whole`` has too, 0 to 1; an empty part gives 1."""
+    """Estimated share of the shingles of ``part`` that ``whole`` has too, 0 to 1; an empty part gives 1.
+
+    A part with a handful of shingles may have none among the hashes that tell about ``whole``; this gives 0.
+    """
     shared, known = _shared_and_known(part, whole, part, k)
-    return F.when(known > 0, shared / known).otherwise(F.lit(1.0))
+    return F.when(known > 0, shared / known).when(F.size(part) > 0, 0.0).otherwise(1.0)
 
 
 def distinct_shingles(sketch: Column, k: int = SIZE) -> Column:
