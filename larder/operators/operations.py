@@ -26,14 +26,10 @@ from pyspark.sql import functions as F
 from larder.functions.money import round_money
 from larder.functions.ranking import sequence_number, top_k
 from larder.functions.timeparts import at_time, seconds_of_day
+from larder.session import cut_lineage
 from larder.sources.canonical import DISH_COLUMNS, USER_COLUMNS
 
 TAX_RATE = "0.08"
-MAX_ROUNDS = 100
-
-
-class RoundLimitExceeded(RuntimeError):
-    """A fixpoint iteration did not settle within its round limit."""
 
 
 def _key(df_requested_at: str = "requested_at", df_request_id: str = "request_id") -> Column:
@@ -174,26 +170,24 @@ def _email_conflicts(patches: DataFrame, users: DataFrame, accepted: DataFrame)
     return p.join(h, cond, "left_semi").select("request_id")
 
 
-def patch_users(users: DataFrame, requests: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
+def patch_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply user patches in order; returns (new user table, rejected requests with reason)."""
     patches = requests.filter((F.col("entity") == "user") & (F.col("action") == "patch")).select(
         "request_id", F.col("target_id").alias("user"), _key().alias("k"), "requested_at", "changes")
     ids = users.select(F.col("id").alias("user"))
     unknown = patches.join(ids, "user", "left_anti").select("request_id", F.lit("unknown_target").alias("reason"))
     known = patches.join(ids, "user", "left_semi")
-    email_patches = known.filter(_change("email").isNotNull()).select(
-        "request_id", "user", "k", _change("email")["value"].alias("email")).persist()
+    email_patches = cut_lineage(known.filter(_change("email").isNotNull()).select(
+        "request_id", "user", "k", _change("email")["value"].alias("email")))
     refused = email_patches.limit(0).select("request_id")
-    for _ in range(max_rounds):
+    while True:
         accepted = email_patches.join(refused, "request_id", "left_anti")
-        new_refused = _email_conflicts(email_patches, users, accepted).persist()
+        new_refused = cut_lineage(_email_conflicts(email_patches, users, accepted))
         same = (new_refused.join(refused, "request_id", "left_anti").isEmpty()
                 and refused.join(new_refused, "request_id", "left_anti").isEmpty())
         refused = new_refused
         if same:
             break
-    else:
-        raise RoundLimitExceeded("email patch decisions did not settle")
     taken = refused.select("request_id", F.lit("email_taken").alias("reason"))
     applied = known.join(refused, "request_id", "left_anti")
     snapshot = apply_field_changes(users, applied.withColumnRenamed("user", "target_id"),

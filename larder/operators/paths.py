@@ -9,21 +9,18 @@ Lineage is cut with reliable checkpoints every few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.ranking import top_k
 from larder.session import cut_lineage
 
-MAX_ROUNDS = 10000
 CHECKPOINT_EVERY = 4
 
 
-class RoundLimitExceeded(RuntimeError):
-    """An iteration did not converge within its round limit."""
-
-
-def reachable_pairs(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def reachable_pairs(edges: DataFrame) -> DataFrame:
     """Transitive closure ``(src, dst)`` of directed ``(src, dst)`` edges; dst reachable in one or more steps.
 
     Semi-naive evaluation: each round extends only the pairs found in the
@@ -34,7 +31,7 @@ def reachable_pairs(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     step = cut_lineage(step)
     reach = step
     frontier = step
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         nxt = (frontier.alias("f").join(step.alias("e"), F.col("f.dst") == F.col("e.src"))
                .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst")).distinct()
                .join(reach, ["src", "dst"], "left_anti"))
@@ -45,7 +42,6 @@ def reachable_pairs(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
         if round_no % CHECKPOINT_EVERY == 0:
             reach = cut_lineage(reach)
         frontier = nxt
-    raise RoundLimitExceeded(f"closure did not converge in {max_rounds} rounds")
 
 
 def referral_reach(referred_edges: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
@@ -56,8 +52,7 @@ def referral_reach(referred_edges: DataFrame, users: DataFrame, k: int = 10) ->
     return top_k(reach, [], [F.desc("reach"), "name"], k).select("rank", "name", "reach").orderBy("rank")
 
 
-def _best_pairs_by_doubling(seed: DataFrame, rank_cols: list[str], join_path: bool,
-                            max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _best_pairs_by_doubling(seed: DataFrame, rank_cols: list[str], join_path: bool) -> DataFrame:
     """Best path per ordered pair, by path doubling (min-plus squaring).
 
     ``seed`` holds one-edge paths ``(origin, destination, hops, km[, path])``.
@@ -74,7 +69,7 @@ def _best_pairs_by_doubling(seed: DataFrame, rank_cols: list[str], join_path: bo
                 .select("origin", "destination", *[f"b.{c}" for c in rank_cols]))
 
     best = cut_lineage(keep_best(seed))
-    for round_no in range(1, max_rounds + 1):
+    while True:
         left = best.alias("l")
         right = best.alias("r")
         joined = left.join(right, F.col("l.destination") == F.col("r.origin")).filter(
@@ -85,12 +80,11 @@ def _best_pairs_by_doubling(seed: DataFrame, rank_cols: list[str], join_path: bo
         cand = joined.select(F.col("l.origin").alias("origin"), F.col("r.destination").alias("destination"),
                              *[combined[c].alias(c) for c in rank_cols])
         merged = keep_best(best.select(*cols).unionByName(cand))
-        merged = cut_lineage(merged) if round_no % CHECKPOINT_EVERY == 0 else merged.persist()
+        merged = cut_lineage(merged)
         changed = merged.join(best, cols, "left_anti").count()
         best = merged
         if changed == 0:
             return best
-    raise RoundLimitExceeded(f"path doubling did not converge in {max_rounds} rounds")
 
 
 def fewest_hop_paths(zone_graph: DataFrame) -> DataFrame:

@@ -155,5 +155,5 @@ def route_documents(plan: DataFrame, assignment: DataFrame, routes: DataFrame, p
     in_order = F.transform("_stops", lambda s: F.struct(s["restaurant"].alias("restaurant"), s["zone"].alias("zone"),
                                                          s["deliveries"].alias("deliveries")))
     docs = plan.join(per_courier, "courier", "left").select(
-        "courier", F.to_json(F.struct("courier", "total_km", "total_orders", in_order.alias("stops"))).alias("document"))
+        "courier", F.to_json(F.struct("courier", "total_km", "total_orders", F.coalesce(in_order, F.array()).alias("stops"))).alias("document"))
     return docs.orderBy("courier")

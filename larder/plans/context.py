@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.session import configure, source_store
 from larder.sources.canonical import Canonical
 from larder.sources.raw import Sources
-from larder.sources.store import read_table, write_table
+from larder.sources.store import complete_versions, new_version, read_table, write_table
 
 
 class JobContext:
@@ -26,15 +26,17 @@ class JobContext:
     def path(self, name: str) -> str:
         return f"{self.store}/{name}"
 
-    def write(self, df: DataFrame, name: str, fmt: str = "parquet", partition_by=(), dynamic: bool = False) -> str:
-        path = self.path(name)
-        write_table(df, path, fmt, partition_by, dynamic)
-        return path
+    def write(self, df: DataFrame, name: str, fmt: str = "parquet") -> str:
+        """Write ``df`` as a new version of table ``name`` and return its folder."""
+        version = new_version(self.path(name))
+        write_table(df, version, fmt)
+        return version
 
-    def publish(self, df: DataFrame, name: str, fmt: str = "parquet", partition_by=(), dynamic: bool = False) -> DataFrame:
-        """Write ``df`` as table ``name`` and return the written table."""
-        path = self.write(df, name, fmt, partition_by, dynamic)
-        return read_table(self.spark, path, fmt)
+    def publish(self, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+        """Write ``df`` as a new version of table ``name`` and return that version."""
+        return read_table(self.spark, self.write(df, name, fmt), fmt)
 
-    def read(self, name: str, fmt: str = "parquet") -> DataFrame:
-        return read_table(self.spark, self.path(name), fmt)
+    def read(self, name: str, fmt: str = "parquet") -> DataFrame | None:
+        """The newest complete version of table ``name``, or None if there is none."""
+        versions = complete_versions(self.spark, self.path(name))
+        return read_table(self.spark, versions[0], fmt) if versions else None

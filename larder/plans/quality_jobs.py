@@ -63,7 +63,7 @@ def check_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     load_warehouse(ctx).count()
     analyses = run_analyses(ctx)
     materialize_views(ctx)
-    return row_count_suite(ctx, canonical, analyses)
+    return ctx.publish(row_count_suite(ctx, canonical, analyses).coalesce(1), "checks/row_counts")
 
 
 def check_analytics_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ overwrite, so rerunning a load after a failure leaves no duplicates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from larder.operators import views
 from larder.operators import warehouse as W
 from larder.plans.context import JobContext
 from larder.plans.report_jobs import Star
-from larder.sources.store import ensure_table, read_table, table_exists
+from larder.sources.store import complete_versions, read_months, write_months
 
 DIMENSIONS = ["dim_time", "dim_user", "dim_restaurant", "dim_product", "dim_location"]
 FACTS = {"fact_order_items": W.FACT_ORDER_COLUMNS, "fact_reservations": W.FACT_RESERVATION_COLUMNS}
@@ -35,37 +37,21 @@ def star_tables(star: Star) -> dict[str, DataFrame]:
             "fact_order_items": star.fact_orders, "fact_reservations": star.fact_reservations}
 
 
-def create_warehouse(ctx: JobContext, tables: dict[str, DataFrame]) -> None:
-    """Create each warehouse table, empty, if it does not exist yet."""
-    for name, df in tables.items():
-        ensure_table(ctx.spark, ctx.path(_table(name)), df.schema, "orc",
-                     ("year", "month") if name in FACTS else ())
-
-
-def _write_fact(ctx: JobContext, name: str, df: DataFrame) -> None:
-    # Rebalance by month so each month's files are written by several tasks when it is large.
-    ctx.write(df.hint("rebalance", "year", "month"), _table(name), fmt="orc", partition_by=("year", "month"),
-              dynamic=True)
-
-
 def load_warehouse(ctx: JobContext) -> DataFrame:
-    """Write the star schema and return the load report."""
+    """Write the star schema and return the load report, counted on the written tables."""
     tables = star_tables(Star(ctx))
-    create_warehouse(ctx, tables)
-    spark = ctx.spark
-    reports = []
-    for name in DIMENSIONS:
-        ctx.write(tables[name], _table(name), fmt="orc")
-        n = read_table(spark, ctx.path(_table(name)), "orc").count()
-        reports.append(spark.createDataFrame([(name, None, None, n)], REPORT_SCHEMA))
+    written = [ctx.publish(tables[name], _table(name), fmt="orc").select(
+        F.lit(name).alias("table_name"), F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"))
+        for name in DIMENSIONS]
     for name in FACTS:
-        _write_fact(ctx, name, tables[name])
-        reports.append(tables[name].groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit(name).alias("table_name"), "year", "month", "rows"))
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
-    return report
+        write_months(tables[name], ctx.path(_table(name)))
+        loaded = read_months(ctx.spark, ctx.path(_table(name)), tables[name].schema)
+        written.append(loaded.select(F.lit(name).alias("table_name"), "year", "month"))
+    rows = reduce(DataFrame.unionByName, written)
+    counts = rows.groupBy("table_name", "year", "month").agg(F.count(F.lit(1)).alias("rows"))
+    expected = ctx.spark.createDataFrame([(name, None, None, 0) for name in DIMENSIONS], REPORT_SCHEMA)
+    empty = expected.join(counts.select("table_name"), "table_name", "left_anti")
+    return counts.unionByName(empty)
 
 
 def warehouse_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,18 +61,18 @@ def warehouse_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_warehouse(ctx: JobContext, name: str) -> DataFrame | None:
-    path = ctx.path(_table(name))
-    if not table_exists(ctx.spark, path):
-        return None
-    df = read_table(ctx.spark, path, "orc")
-    return df.select(*FACTS[name]) if name in FACTS else df
+    """A warehouse table as last written; None if it never was."""
+    if name in DIMENSIONS:
+        return ctx.read(_table(name), "orc")
+    versions = complete_versions(ctx.spark, ctx.path(_table(name)))
+    return read_months(ctx.spark, ctx.path(_table(name)), star_tables(Star(ctx))[name].schema) if versions else None
 
 
 def incremental_load(ctx: JobContext, mark_table: str = "warehouse/_incremental_mark") -> DataFrame:
     """Rewrite only the fact months touched by rows changed since the stored mark, then advance the mark."""
     spark = ctx.spark
-    mark_path = ctx.path(mark_table)
-    mark = read_table(spark, mark_path).first()["mark"] if table_exists(spark, mark_path) else None
+    stored = ctx.read(mark_table)
+    mark = stored.first()["mark"] if stored is not None else None
     raw_orders = ctx.raw("food_orders")
     raw_bookings = ctx.raw("bookings")
 
@@ -105,10 +91,10 @@ def incremental_load(ctx: JobContext, mark_table: str = "warehouse/_incremental_
         F.max("updated_at").alias("m")).first()["m"]
     star = Star(ctx)
     tables = {"fact_order_items": star.fact_orders, "fact_reservations": star.fact_reservations}
-    create_warehouse(ctx, tables)
     for name, fact in tables.items():
         months = touched.filter(F.col("table_name") == name).select("year", "month")
-        _write_fact(ctx, name, fact.join(F.broadcast(months), ["year", "month"], "left_semi"))
+        changed = fact.join(F.broadcast(months), ["year", "month"], "left_semi").select(*fact.columns)
+        write_months(changed, ctx.path(_table(name)))
     ctx.write(spark.createDataFrame([(latest,)], "mark timestamp_ntz"), mark_table)
     return touched
 

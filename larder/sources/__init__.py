@@ -1 +1 @@
-"""Readers and writers: raw tables, canonical tables, JDBC, JSON documents and table stores."""
+"""Reading source tables, canonicalising them, and the versioned store for written tables."""

@@ -14,19 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import normalized
-from larder.schemas import BOOKING_STATUSES, RAW
+from larder.schemas import BOOKING_STATUSES
 from larder.session import cut_lineage
-from larder.sources.store import read_table, table_exists, write_table
+from larder.sources.raw import stream_raw
+from larder.sources.store import read_months, write_months
 
 KEYS = ["restaurant_id", "date"]
 MONTH = ["year", "month"]
 RESULT_COLUMNS = ["restaurant_id", "date", "active", "cancelled", "guests"]
+RESULT_SCHEMA = "restaurant_id bigint, date date, active bigint, cancelled bigint, guests bigint, year int, month int"
+# Late rows count however late they are, so every booking id is remembered; this store keeps them on disk.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def occupancy_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running occupancy per restaurant and day over the arriving booking rows."""
-    rows = (spark.readStream.schema(RAW["bookings"]).option("pathGlobFilter", "bookings.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(source_dir))
+    rows = stream_raw(spark, source_dir, "bookings")
     usable = (rows.dropDuplicates(["id"]).withColumn("status", normalized(F.col("status")))
               .filter(F.col("status").isin(*BOOKING_STATUSES)))
     active = F.col("status") == "reserved"
@@ -39,23 +42,17 @@ def occupancy_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_updates(spark: SparkSession, updates: DataFrame, path: str) -> None:
     """Replace the updated (restaurant, day) rows in the month partitions they belong to."""
     updates = cut_lineage(updates.withColumn("year", F.year("date")).withColumn("month", F.month("date")))
-    if table_exists(spark, path):
-        months = updates.select(*MONTH).distinct()
-        current = read_table(spark, path).join(F.broadcast(months), MONTH, "left_semi")
-        kept = current.join(updates.select(*KEYS), KEYS, "left_anti").select(*RESULT_COLUMNS, *MONTH)
-        merged = cut_lineage(kept.unionByName(updates.select(*RESULT_COLUMNS, *MONTH)))
-    else:
-        merged = updates.select(*RESULT_COLUMNS, *MONTH)
-    write_table(merged, path, partition_by=MONTH, dynamic=True)
+    current = read_months(spark, path, RESULT_SCHEMA, "parquet").join(updates.select(*MONTH).distinct(), MONTH, "left_semi")
+    kept = current.join(updates.select(*KEYS), KEYS, "left_anti").select(*RESULT_COLUMNS, *MONTH)
+    write_months(kept.unionByName(updates.select(*RESULT_COLUMNS, *MONTH)), path, "parquet")
 
 
 def run_booking_occupancy(spark: SparkSession, source_dir: str, store: str) -> DataFrame:
     """Run the occupancy stream until the available input is consumed; return the result table."""
     path = f"{store}/occupancy"
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     query = (occupancy_stream(spark, source_dir).writeStream.outputMode("update")
              .foreachBatch(lambda df, _: merge_updates(spark, df, path))
              .option("checkpointLocation", f"{store}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], "restaurant_id bigint, date date, active bigint, cancelled bigint, guests bigint")
-    return read_table(spark, path).select(*RESULT_COLUMNS)
+    return read_months(spark, path, RESULT_SCHEMA, "parquet").select(*RESULT_COLUMNS)

@@ -5,9 +5,8 @@ with ``foreachBatch``. The state is a table of the latest version of every
 order, partitioned by the (year, month) of its creation time; a micro-batch
 rewrites only the months it touches (the months of its rows and the months
 where earlier versions of the same orders live), recomputes those months of
-the derived tables and overwrites exactly those partitions. Every write is a
-partition overwrite computed from the previous state and the batch, so
-replaying a batch after a failure gives the same tables, and the streaming
+the derived tables and replaces exactly those months. Every write is a new
+version computed from the previous state and the batch, so replaying a batch after a failure gives the same tables, and the streaming
 checkpoint records which input has been consumed.
 """
 
@@ -19,20 +18,15 @@ from pyspark.sql import functions as F
 from larder.functions.money import round_money
 from larder.functions.text import normalized
 from larder.operators.warehouse import FACT_ORDER_COLUMNS, fact_order_items
-from larder.schemas import DELIVERY_TYPES, ORDER_STATUSES, RAW
+from larder.schemas import ORDER_STATUSES, RAW
 from larder.session import cut_lineage
 from larder.sources.canonical import ORDER_COLUMNS, canonical_orders, latest_versions
-from larder.sources.store import ensure_table, read_table, table_exists, write_table
+from larder.sources.raw import stream_raw
+from larder.sources.store import read_months, write_months, write_table
 
 MONTH = ["year", "month"]
 
 
-def order_stream(spark: SparkSession, source_dir: str, table: str = "food_orders") -> DataFrame:
-    """The raw order table of ``source_dir`` read as a stream of arriving files."""
-    return (spark.readStream.schema(RAW[table]).option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(source_dir))
-
-
 def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("created_at")).withColumn("month", F.month("created_at"))
 
@@ -40,17 +34,15 @@ def _with_month(df: DataFrame) -> DataFrame:
 def merge_latest(spark: SparkSession, batch: DataFrame, state_path: str) -> tuple[DataFrame, DataFrame]:
     """Merge raw rows into the latest-version state; returns (touched months, new state of those months)."""
     batch = _with_month(latest_versions(batch))
-    schema = batch.schema
-    ensure_table(spark, state_path, schema, partition_by=MONTH)
-    state = read_table(spark, state_path, schema=schema).select(*batch.columns)
+    state = read_months(spark, state_path, batch.schema, "parquet").filter("id is not null")
     ids = batch.select("id").distinct()
     old_months = state.join(ids, "id", "left_semi").select(*MONTH)
-    # Both are materialised in the reliable checkpoint folder before the state is overwritten, so nothing
-    # downstream ever re-reads the replaced state files.
     touched = cut_lineage(batch.select(*MONTH).unionByName(old_months).distinct())
-    in_touched = state.join(F.broadcast(touched), MONTH, "left_semi")
+    # Orders without a creation time share a month of nulls.
+    same_month = state["year"].eqNullSafe(touched["year"]) & state["month"].eqNullSafe(touched["month"])
+    in_touched = state.join(touched, same_month, "left_semi")
     merged = cut_lineage(_with_month(latest_versions(in_touched.drop(*MONTH).unionByName(batch.drop(*MONTH)))))
-    write_table(merged.hint("rebalance", *MONTH), state_path, partition_by=MONTH, dynamic=True)
+    write_months(merged, state_path, "parquet", touched)
     return touched, merged
 
 
@@ -59,23 +51,20 @@ def apply_order_facts_batch(spark: SparkSession, batch: DataFrame, dishes: DataF
     state_path = f"{store}/latest_orders"
     touched, merged = merge_latest(spark, batch, state_path)
     good, bad = canonical_orders(merged.drop(*MONTH))
-    write_table(bad.withColumn("year", F.year("created_at")).withColumn("month", F.month("created_at")),
-                f"{store}/quarantine", partition_by=MONTH, dynamic=True)
+    write_months(_with_month(bad), f"{store}/quarantine", "parquet", touched)
     fact = fact_order_items(good, dishes).select(*FACT_ORDER_COLUMNS)
-    write_table(fact.hint("rebalance", *MONTH), f"{store}/fact_order_items", fmt="orc", partition_by=MONTH,
-                dynamic=True)
+    write_months(fact, f"{store}/fact_order_items", touched=touched)
 
 
 def run_order_facts(spark: SparkSession, source_dir: str, dishes: DataFrame, store: str) -> DataFrame:
     """Run the order-fact stream until the available input is consumed; return the fact table."""
     empty_orders = canonical_orders(spark.createDataFrame([], RAW["food_orders"]))[0]
     empty_fact = fact_order_items(empty_orders, dishes).select(*FACT_ORDER_COLUMNS)
-    ensure_table(spark, f"{store}/fact_order_items", empty_fact.schema, "orc", MONTH)
-    query = (order_stream(spark, source_dir).writeStream
+    query = (stream_raw(spark, source_dir, "food_orders").writeStream
              .foreachBatch(lambda df, _: apply_order_facts_batch(spark, df, dishes, store))
              .option("checkpointLocation", f"{store}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_table(spark, f"{store}/fact_order_items", "orc", empty_fact.schema).select(*FACT_ORDER_COLUMNS)
+    return read_months(spark, f"{store}/fact_order_items", empty_fact.schema).filter("order_id is not null")
 
 
 def hourly_activity(latest: DataFrame) -> DataFrame:
@@ -89,9 +78,7 @@ def hourly_activity(latest: DataFrame) -> DataFrame:
 
 def _usable(batch: DataFrame) -> DataFrame:
     status = normalized(F.col("status"))
-    dtype = F.coalesce(normalized(F.col("delivery_type")), F.lit("pickup"))
-    return batch.filter(F.col("created_at").isNotNull() & status.isin(*ORDER_STATUSES)
-                        & dtype.isin(*DELIVERY_TYPES)).withColumn("status", status)
+    return batch.filter(F.col("created_at").isNotNull() & status.isin(*ORDER_STATUSES)).withColumn("status", status)
 
 
 def apply_hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
@@ -99,7 +86,7 @@ def apply_hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sto
     touched, merged = merge_latest(spark, _usable(batch).select(*ORDER_COLUMNS), f"{store}/latest_orders")
     hours = (hourly_activity(merged).withColumn("year", F.year("window_start"))
              .withColumn("month", F.month("window_start")))
-    write_table(hours, f"{store}/hourly", partition_by=MONTH, dynamic=True)
+    write_months(hours, f"{store}/hourly", "parquet", touched)
     changed = hours.join(batch.select(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("window_start"))
                          .distinct(), "window_start", "left_semi")
     write_table(changed.withColumn("batch_id", F.lit(batch_id)), f"{store}/updates", partition_by=("batch_id",),
@@ -108,11 +95,9 @@ def apply_hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sto
 
 def run_hourly_activity(spark: SparkSession, source_dir: str, store: str) -> DataFrame:
     """Run the hourly-activity stream until the available input is consumed; return the hourly table."""
-    query = (order_stream(spark, source_dir).writeStream
+    query = (stream_raw(spark, source_dir, "food_orders").writeStream
              .foreachBatch(lambda df, batch_id: apply_hourly_batch(spark, df, batch_id, store))
              .option("checkpointLocation", f"{store}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    path = f"{store}/hourly"
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], "window_start timestamp_ntz, orders bigint, revenue double")
-    return read_table(spark, path).select("window_start", "orders", "revenue")
+    hours = read_months(spark, f"{store}/hourly", "window_start timestamp_ntz, orders bigint, revenue double", "parquet")
+    return hours.filter("window_start is not null")
