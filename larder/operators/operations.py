@@ -199,7 +199,8 @@ def apply_field_changes(table: DataFrame, applied: DataFrame, fields: dict[str,
     """Set each listed field to the value of the latest applied request naming it; bump updated_at.
 
     ``applied`` has ``target_id``, ``requested_at``, ``request_id`` (or a key ``k``) and ``changes``;
-    an explicit null value sets the field to null, an unlisted field is left alone.
+    an explicit null value sets the field to null; an unlisted field, or one whose value
+    does not fit its type, is left alone.
     """
     if "k" not in applied.columns:
         applied = applied.withColumn("k", _key())
@@ -212,7 +213,8 @@ def apply_field_changes(table: DataFrame, applied: DataFrame, fields: dict[str,
     for c in table.columns:
         if c in fields:
             s = F.col(f"_set_{c}")
-            out.append(F.when(s.isNotNull(), s["v"].cast(fields[c])).otherwise(F.col(c)).alias(c))
+            usable = s.isNotNull() & (s["v"].isNull() | s["v"].try_cast(fields[c]).isNotNull())
+            out.append(F.when(usable, s["v"].try_cast(fields[c])).otherwise(F.col(c)).alias(c))
         elif c == "updated_at":
             out.append(F.coalesce(F.col("_last.at"), F.col(c)).alias(c))
         else:

@@ -124,14 +124,22 @@ def find_restaurants_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return O.find_restaurants(c.restaurants, c.dishes)
 
 
-PATCHABLE = {
-    "dish": {"available": "boolean", "category": "string", "description": "string", "price": "decimal(18,2)",
-             "name": "string", "prep_minutes": "int", "restaurant_id": "bigint"},
-    "restaurant": {"description": "string", "phone": "string", "total_tables": "int", "name": "string",
-                   "address": "string", "email": "string", "opens_at": "string", "closes_at": "string"},
-    "order": {"notes": "string", "status": "string", "delivery_address": "string"},
-    "booking": {"notes": "string", "status": "string", "table_number": "int", "party_size": "int"},
-}
+PATCHED_TABLES = {"dish": "dishes", "restaurant": "restaurants", "order": "orders", "booking": "bookings"}
+FIXED_FIELDS = ("id", "items", "created_at", "updated_at")
+
+
+def patchable_fields(table: DataFrame) -> dict[str, str]:
+    """The fields of a table that patches may set, with their types."""
+    return {name: kind for name, kind in table.dtypes if name not in FIXED_FIELDS}
+
+
+def unknown_field_patches(feed: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per patched field that its table does not have or does not let patches set."""
+    fields = feed.filter("action = 'patch'").select("request_id", "entity", F.explode("changes.field").alias("field"))
+    known = F.lit(False)
+    for entity, name in {**PATCHED_TABLES, "user": "users"}.items():
+        known = known | ((F.col("entity") == entity) & F.col("field").isin(*patchable_fields(tables[name])))
+    return fields.filter(~F.coalesce(known, F.lit(False))).withColumn("reason", F.lit("unknown_field"))
 
 
 def apply_change_feed(ctx: JobContext) -> dict[str, DataFrame]:
@@ -140,18 +148,18 @@ def apply_change_feed(ctx: JobContext) -> dict[str, DataFrame]:
     Steps run in this order: user patches (with the email rule), patches of
     the other entities, dish upserts, cancellations and deactivations, then
     hard deletes with their cascades. Within a step, requests apply in
-    (requested_at, request_id) order.
+    (requested_at, request_id) order. Patches of fields that a table lacks are
+    written to a table of rejected changes.
     """
     c = ctx.canon
     feed = ctx.raw("change_requests")
     users, _ = O.patch_users(c.users, feed)
     tables = {"users": users, "restaurants": c.restaurants, "dishes": c.dishes, "bookings": c.bookings,
               "orders": c.orders}
-    plural = {"dish": "dishes", "restaurant": "restaurants", "order": "orders", "booking": "bookings"}
-    for entity, fields in PATCHABLE.items():
-        name = plural[entity]
+    ctx.write(unknown_field_patches(feed, tables), "snapshots/after_changes_rejected")
+    for entity, name in PATCHED_TABLES.items():
         patches = feed.filter((F.col("entity") == entity) & (F.col("action") == "patch"))
-        tables[name] = O.apply_field_changes(tables[name], patches, fields)
+        tables[name] = O.apply_field_changes(tables[name], patches, patchable_fields(tables[name]))
     tables["dishes"] = O.upsert_dishes(tables["dishes"], feed)
     _, tables["bookings"], tables["orders"], tables["users"] = O.apply_cancellations(
         feed, tables["bookings"], tables["orders"], tables["users"])

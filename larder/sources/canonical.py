@@ -79,7 +79,7 @@ def parse_items(text):
     element whose menu_id or quantity is not a JSON integer gives an empty array.
     """
     parsed = F.from_json(text, ITEMS)
-    usable = (parsed.isNotNull() & F.trim(text).startswith("[")
+    usable = (parsed.isNotNull() & text.rlike(r"^\s*\[") & text.rlike(r"\]\s*$")
               & F.forall(parsed, lambda e: e.isNotNull() & e["menu_id"].isNotNull() & e["quantity"].isNotNull()))
     return F.when(usable, parsed).otherwise(F.array().cast(ITEMS))
 
