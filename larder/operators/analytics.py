@@ -169,3 +169,18 @@ def approx_restaurant_reach(orders: DataFrame) -> DataFrame:
     return (per_order.join(per_dish, "restaurant_id", "left")
             .select("restaurant_id", "orders", "customers_estimate",
                     F.coalesce(F.col("dishes_estimate"), F.lit(0.0)).alias("dishes_estimate")))
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again, per calendar month after it."""
+    month = F.year("created_at") * 12 + F.month("created_at") - 1
+    # A customer's months are few, so one aggregation gives both the cohort and the months of return.
+    active = _live_orders(orders).groupBy("user_id").agg(F.collect_set(month).alias("months"))
+    returns = active.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counts = returns.groupBy("first", (F.col("month") - F.col("first")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"))
+    size = F.max("customers").over(Window.partitionBy("first"))
+    share = F.round(F.col("customers").cast("decimal(18,0)") * 100 / F.col("cohort_size"), 2).cast("double")
+    return counts.withColumn("cohort_size", size).select(
+        F.floor(F.col("first") / 12).cast("int").alias("cohort_year"), (F.col("first") % 12 + 1).alias("cohort_month"),
+        "months_since", "customers", "cohort_size", share.alias("retention_pct"))

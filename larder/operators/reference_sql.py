@@ -150,3 +150,17 @@ WHERE opens_at <= '20:00:00' AND '20:00:00' <= closes_at AND coalesce(rating, 0)
   AND id IN (SELECT restaurant_id FROM dishes
              WHERE coalesce(available, true) AND NULLIF(lower(trim(category)), '') = 'pizza')
 """
+
+COHORT_RETENTION_SQL = """
+WITH latest AS (SELECT DISTINCT ON (id) * FROM food_orders ORDER BY id, updated_at DESC),
+live AS (SELECT DISTINCT user_id, year(created_at) * 12 + month(created_at) - 1 AS m FROM latest
+         WHERE created_at IS NOT NULL
+           AND lower(trim(status)) IN ('pending', 'confirmed', 'preparing', 'ready', 'delivered')
+           AND coalesce(lower(trim(delivery_type)), 'pickup') IN ('delivery', 'pickup', 'dine_in')),
+firsts AS (SELECT user_id, min(m) AS f FROM live GROUP BY user_id),
+sizes AS (SELECT f, count(*) AS n FROM firsts GROUP BY f)
+SELECT CAST(f // 12 AS INT) AS cohort_year, CAST(f % 12 + 1 AS INT) AS cohort_month, CAST(m - f AS INT) AS months_since,
+       count(*) AS customers, n AS cohort_size,
+       CAST(round(CAST(100 * count(*) AS DECIMAL(18, 6)) / n, 2) AS DOUBLE) AS retention_pct
+FROM live JOIN firsts USING (user_id) JOIN sizes USING (f) GROUP BY f, m, n
+"""

@@ -168,6 +168,10 @@ def customer_360_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_360(c.users, c.orders, c.bookings, ctx.raw("referrals"))
 
 
+def cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.cohort_retention(JobContext(spark, source_dir).canon.orders)
+
+
 def approx_monthly_active_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_monthly_active_customers(JobContext(spark, source_dir).canon.orders)
 

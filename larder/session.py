@@ -28,16 +28,20 @@ RUNTIME_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "larder", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "larder", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` defaults to 8 on a local master; on a cluster the session's own setting stands.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions or master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     for key, value in {**RUNTIME_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -53,10 +57,12 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for written tables, results and job state."""
+    """Root folder for written tables, results and job state; on a cluster it may not be a machine's own folder."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/larder"
+    if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{root} is a local folder; set {OUTPUT_DIR_CONF} to one that all executors share")
     return root.rstrip("/")
 
 
