@@ -21,7 +21,12 @@ CHECKPOINT_EVERY = 4
 
 
 def reachable_pairs(edges: DataFrame) -> DataFrame:
-    """Transitive closure ``(src, dst)`` of directed ``(src, dst)`` edges; dst reachable in one or more steps.
+    """Transitive closure ``(src, dst)`` of directed ``(src, dst)`` edges; dst reachable in one or more steps."""
+    return distances(edges).select("src", "dst")
+
+
+def distances(edges: DataFrame) -> DataFrame:
+    """``(src, dst, hops)`` for each pair that directed ``(src, dst)`` edges connect: the fewest steps, at least one.
 
     Semi-naive evaluation: each round extends only the pairs found in the
     previous round, and stops when no new pair appears. Cycles terminate
@@ -29,7 +34,7 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     """
     step = edges.select("src", "dst").distinct()
     step = cut_lineage(step)
-    reach = step
+    reach = step.withColumn("hops", F.lit(1))
     frontier = step
     for round_no in count(1):
         nxt = (frontier.alias("f").join(step.alias("e"), F.col("f.dst") == F.col("e.src"))
@@ -38,7 +43,7 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
         nxt = cut_lineage(nxt)
         if nxt.isEmpty():
             return reach
-        reach = reach.unionByName(nxt)
+        reach = reach.unionByName(nxt.withColumn("hops", F.lit(round_no + 1)))
         if round_no % CHECKPOINT_EVERY == 0:
             reach = cut_lineage(reach)
         frontier = nxt
@@ -52,6 +57,12 @@ def referral_reach(referred_edges: DataFrame, users: DataFrame, k: int = 10) ->
     return top_k(reach, [], [F.desc("reach"), "name"], k).select("rank", "name", "reach").orderBy("rank")
 
 
+def referral_depth(referred_edges: DataFrame) -> DataFrame:
+    """Per referring user, the distance to the farthest user that their referrals lead to."""
+    return (distances(referred_edges.select("src", "dst")).groupBy(F.col("src").cast("long").alias("user_id"))
+            .agg(F.max("hops").alias("depth")))
+
+
 def _best_pairs_by_doubling(seed: DataFrame, rank_cols: list[str], join_path: bool) -> DataFrame:
     """Best path per ordered pair, by path doubling (min-plus squaring).
 

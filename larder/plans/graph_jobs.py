@@ -112,6 +112,11 @@ def referral_reach_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.referral_reach(g.edges.filter(F.col("type") == "referred"), g.ctx.canon.users)
 
 
+def referral_depth_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = _graph(spark, source_dir)
+    return P.referral_depth(g.edges.filter(F.col("type") == "referred"))
+
+
 def best_sellers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     g = _graph(spark, source_dir)
     return G.best_sellers(g.edges, g.vertices)

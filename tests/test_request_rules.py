@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from larder.operators import operations as O
+from larder.operators import paths as P
 from larder.plans.operation_jobs import patchable_fields, unknown_field_patches
 from larder.sources.canonical import parse_items
 
@@ -62,6 +63,19 @@ def test_patches_set_any_field_and_report_unknown_ones(spark):
     assert {(r["request_id"], r["field"]) for r in rejected} == {(1, "colour"), (2, "id")}
 
 
+def test_referral_depth_is_the_farthest_distance(spark):
+    # A chain of 12, a shortcut in it, a cycle of three with a tail, and a user who referred themself.
+    edges = [(k, k + 1) for k in range(12)] + [(0, 5), (20, 21), (21, 22), (22, 20), (22, 23), (30, 30)]
+    expected = {}
+    for start in {a for a, _ in edges}:
+        seen, level, depth = set(), {start}, 0
+        while level := {b for a, b in edges if a in level} - seen:
+            seen, depth = seen | level, depth + 1
+        expected[start] = depth
+    rows = spark.createDataFrame([(str(a), str(b)) for a, b in edges + edges], "src string, dst string")
+    assert {r["user_id"]: r["depth"] for r in P.referral_depth(rows).collect()} == expected
+
+
 def test_items_are_parsed_only_from_whole_arrays(spark):
     one = '[{"menu_id": 1, "quantity": 2}]'
     texts = [one, f"\n {one}\n", f"{one} x", one[:-1], '{"menu_id": 1, "quantity": 2}', "[]", None,
