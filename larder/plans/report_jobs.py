@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.operators import analytics, views
 from larder.operators import warehouse as W
 from larder.operators.graph import restaurant_zones
+from larder.operators.recommendations import recommend_dishes
 from larder.plans.context import JobContext
 
 
@@ -182,3 +183,9 @@ def approx_ticket_quantiles_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_restaurant_reach_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_restaurant_reach(JobContext(spark, source_dir).canon.orders)
+
+
+def dish_recommendations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every customer, the ten dishes they have not had that are most often ordered with those they have."""
+    c = JobContext(spark, source_dir).canon
+    return recommend_dishes(c.orders, c.dishes)

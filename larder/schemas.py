@@ -53,7 +53,10 @@ RAW = {
     "change_requests": _s(("request_id", T.LongType()), ("entity", T.StringType()), ("target_id", T.LongType()),
                           ("action", T.StringType()), ("requested_by", T.LongType()),
                           ("changes", T.ArrayType(CHANGE, True)), ("requested_at", TS)),
+    "document_exports": _s(("doc_key", T.LongType()), ("collection", T.StringType()), ("body", T.StringType()),
+                           ("exported_at", TS)),
 }
+RAW["backoffice_requests"] = RAW["change_requests"]
 
 # Value sets of the application's enums, in their canonical lower-case spelling.
 ROLES = ("customer", "admin")

@@ -66,8 +66,12 @@ def canonical_dishes(raw: DataFrame) -> DataFrame:
 
 def canonical_bookings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per booking id, status and time normalised; unknown statuses are quarantined."""
-    deduped = raw.dropDuplicates(["id"])
-    df = deduped.withColumn("status", normalized(F.col("status"))).withColumn("time", clock_time(F.col("time")))
+    return clean_bookings(raw.dropDuplicates(["id"]))
+
+
+def clean_bookings(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``canonical_bookings`` for rows that have each id once."""
+    df = rows.withColumn("status", normalized(F.col("status"))).withColumn("time", clock_time(F.col("time")))
     reason = F.when(F.col("status").isNull() | ~F.col("status").isin(*BOOKING_STATUSES), F.lit("unknown_status"))
     return _split(df, reason, BOOKING_COLUMNS)
 
@@ -96,8 +100,12 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 def canonical_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Latest version of each order, enums decoded and items parsed; unusable rows are quarantined."""
-    df = (latest_versions(raw)
-          .withColumn("status", normalized(F.col("status")))
+    return clean_orders(latest_versions(raw))
+
+
+def clean_orders(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``canonical_orders`` for rows that have each id once."""
+    df = (rows.withColumn("status", normalized(F.col("status")))
           .withColumn("delivery_type", F.coalesce(normalized(F.col("delivery_type")), F.lit("pickup")))
           .withColumn("items", parse_items(F.col("items"))))
     reason = (F.when(F.col("status").isNull() | ~F.col("status").isin(*ORDER_STATUSES), F.lit("unknown_status"))
