@@ -37,8 +37,8 @@ def _key(df_requested_at: str = "requested_at", df_request_id: str = "request_id
 
 
 def _change(field: str) -> Column:
-    """The change entry for ``field`` (null when the request does not list it)."""
-    return F.try_element_at(F.filter("changes", lambda c: c["field"] == field), F.lit(1))
+    """The last change entry for ``field`` (null when the request does not list it)."""
+    return F.try_element_at(F.filter("changes", lambda c: c["field"] == field), F.lit(-1))
 
 
 # Lookups and listings ----------------------------------------------------------------------------------------------
@@ -200,12 +200,12 @@ def apply_field_changes(table: DataFrame, applied: DataFrame, fields: dict[str,
 
     ``applied`` has ``target_id``, ``requested_at``, ``request_id`` (or a key ``k``) and ``changes``;
     an explicit null value sets the field to null; an unlisted field, or one whose value
-    does not fit its type, is left alone.
+    does not fit its type, is left alone. Of a field listed twice the last entry counts.
     """
     if "k" not in applied.columns:
         applied = applied.withColumn("k", _key())
-    entries = applied.select("target_id", "k", F.explode("changes").alias("c"))
-    aggs = [F.max(F.when(F.col("c.field") == f, F.struct(F.col("k"), F.col("c.value").alias("v")))).alias(f"_set_{f}")
+    entries = applied.select("target_id", "k", F.posexplode("changes").alias("n", "c"))
+    aggs = [F.max(F.when(F.col("c.field") == f, F.struct("k", "n", F.col("c.value").alias("v")))).alias(f"_set_{f}")
             for f in fields]
     per_target = entries.groupBy("target_id").agg(F.max("k").alias("_last"), *aggs)
     joined = table.join(per_target.withColumnRenamed("target_id", "id"), "id", "left")

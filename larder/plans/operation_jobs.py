@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import operations as O
+from larder.operators.ownership import field_settings, judge_patches
 from larder.plans.context import JobContext
 
 PAGE_SKIP = 0
@@ -119,6 +120,23 @@ def check_ownership_job(spark: SparkSession, source_dir: str) -> DataFrame:
                              ctx.raw("order_requests"), ctx.raw("change_requests"))
 
 
+def restaurant_patch_ownership_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the restaurant and dish patches of both feeds that the owners made; return the last value of each field set.
+
+    Writes the new restaurant and dish tables, and the refused patches with their reason.
+    """
+    ctx = JobContext(spark, source_dir)
+    c = ctx.canon
+    feed = ctx.raw("change_requests").unionByName(ctx.raw("backoffice_requests"))
+    judged = ctx.publish(judge_patches(feed, c.users, c.restaurants, c.dishes), "owned_patches/judged")
+    applied = judged.filter("reason is null")
+    for entity, table in (("restaurant", c.restaurants), ("dish", c.dishes)):
+        patches = applied.filter(F.col("entity") == entity)
+        ctx.write(O.apply_field_changes(table, patches, patchable_fields(table)), f"owned_patches/{PATCHED_TABLES[entity]}")
+    ctx.write(judged.filter("reason is not null").select("request_id", "reason"), "owned_patches/refused")
+    return field_settings(applied)
+
+
 def find_restaurants_job(spark: SparkSession, source_dir: str) -> DataFrame:
     c = JobContext(spark, source_dir).canon
     return O.find_restaurants(c.restaurants, c.dishes)
