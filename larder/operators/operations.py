@@ -159,7 +159,7 @@ def _email_conflicts(patches: DataFrame, users: DataFrame, accepted: DataFrame)
     """Email patches refused because another user holds the email when they apply."""
     events = (users.select(F.col("id").alias("user"), F.lit(None).cast("struct<at:timestamp_ntz,id:bigint>").alias("k"),
                            F.col("email"))
-              .unionByName(accepted.select("user", "k", "email")))
+              .unionByName(accepted))
     nxt = F.lead("k").over(Window.partitionBy("user").orderBy(F.asc_nulls_first("k")))
     held = events.withColumn("until", nxt).filter(F.col("email").isNotNull())
     p = patches.filter(F.col("email").isNotNull()).alias("p")
@@ -170,8 +170,11 @@ def _email_conflicts(patches: DataFrame, users: DataFrame, accepted: DataFrame)
     return p.join(h, cond, "left_semi").select("request_id")
 
 
-def patch_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply user patches in order; returns (new user table, rejected requests with reason)."""
+def judge_user_patches(users: DataFrame, requests: DataFrame, left: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """User patches to apply, and rejected ones with their reason.
+
+    ``left (user, k)`` names users who are deleted at some moment, which frees their email.
+    """
     patches = requests.filter((F.col("entity") == "user") & (F.col("action") == "patch")).select(
         "request_id", F.col("target_id").alias("user"), _key().alias("k"), "requested_at", "changes")
     ids = users.select(F.col("id").alias("user"))
@@ -181,7 +184,9 @@ def patch_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
         "request_id", "user", "k", _change("email")["value"].alias("email")))
     refused = email_patches.limit(0).select("request_id")
     while True:
-        accepted = email_patches.join(refused, "request_id", "left_anti")
+        accepted = email_patches.join(refused, "request_id", "left_anti").select("user", "k", "email")
+        if left is not None:
+            accepted = accepted.unionByName(left.select("user", "k", F.lit(None).cast("string").alias("email")))
         new_refused = cut_lineage(_email_conflicts(email_patches, users, accepted))
         same = (new_refused.join(refused, "request_id", "left_anti").isEmpty()
                 and refused.join(new_refused, "request_id", "left_anti").isEmpty())
@@ -189,10 +194,15 @@ def patch_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
         if same:
             break
     taken = refused.select("request_id", F.lit("email_taken").alias("reason"))
-    applied = known.join(refused, "request_id", "left_anti")
-    snapshot = apply_field_changes(users, applied.withColumnRenamed("user", "target_id"),
-                                   {"email": "string", "name": "string", "role": "string", "active": "boolean"})
-    return snapshot.select(*USER_COLUMNS), unknown.unionByName(taken)
+    applied = known.join(refused, "request_id", "left_anti").withColumnRenamed("user", "target_id")
+    return applied, unknown.unionByName(taken)
+
+
+def patch_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply user patches in order; returns (new user table, rejected requests with reason)."""
+    applied, rejected = judge_user_patches(users, requests)
+    snapshot = apply_field_changes(users, applied, {"email": "string", "name": "string", "role": "string", "active": "boolean"})
+    return snapshot.select(*USER_COLUMNS), rejected
 
 
 def apply_field_changes(table: DataFrame, applied: DataFrame, fields: dict[str, str]) -> DataFrame:
@@ -205,16 +215,16 @@ def apply_field_changes(table: DataFrame, applied: DataFrame, fields: dict[str,
     if "k" not in applied.columns:
         applied = applied.withColumn("k", _key())
     entries = applied.select("target_id", "k", F.posexplode("changes").alias("n", "c"))
-    aggs = [F.max(F.when(F.col("c.field") == f, F.struct("k", "n", F.col("c.value").alias("v")))).alias(f"_set_{f}")
-            for f in fields]
+    value = F.col("c.value")
+    aggs = [F.max(F.when((F.col("c.field") == f) & (value.isNull() | value.try_cast(kind).isNotNull()),
+                         F.struct("k", "n", value.alias("v")))).alias(f"_set_{f}") for f, kind in fields.items()]
     per_target = entries.groupBy("target_id").agg(F.max("k").alias("_last"), *aggs)
     joined = table.join(per_target.withColumnRenamed("target_id", "id"), "id", "left")
     out = []
     for c in table.columns:
         if c in fields:
             s = F.col(f"_set_{c}")
-            usable = s.isNotNull() & (s["v"].isNull() | s["v"].try_cast(fields[c]).isNotNull())
-            out.append(F.when(usable, s["v"].try_cast(fields[c])).otherwise(F.col(c)).alias(c))
+            out.append(F.when(s.isNotNull(), s["v"].try_cast(fields[c])).otherwise(F.col(c)).alias(c))
         elif c == "updated_at":
             out.append(F.coalesce(F.col("_last.at"), F.col(c)).alias(c))
         else:

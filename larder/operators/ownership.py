@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from larder.session import cut_lineage
 
 
-def _periods(start: DataFrame, transfers: DataFrame) -> DataFrame:
+def holding_periods(start: DataFrame, transfers: DataFrame) -> DataFrame:
     """``(row, since, until, holder)``: who holds each row of ``start (row, holder)`` after which transfer, and up to which."""
     events = start.select("row", F.lit(None).cast("struct<at:timestamp_ntz,id:bigint>").alias("since"), "holder").unionByName(
         transfers.select("row", F.col("k").alias("since"), "holder"))
@@ -39,13 +39,13 @@ def _settle(start: DataFrame, transfers: DataFrame, owner: Callable[[DataFrame,
     """
     accepted = transfers = cut_lineage(transfers)
     while True:
-        judged = owner(transfers, _periods(start, accepted)).filter("admin = requested_by").select(*transfers.columns)
+        judged = owner(transfers, holding_periods(start, accepted)).filter("admin = requested_by").select(*transfers.columns)
         judged = cut_lineage(judged)
         same = (judged.join(accepted, "request_id", "left_anti").isEmpty()
                 and accepted.join(judged, "request_id", "left_anti").isEmpty())
         accepted = judged
         if same:
-            return _periods(start, accepted)
+            return holding_periods(start, accepted)
 
 
 def judge_patches(requests: DataFrame, users: DataFrame, restaurants: DataFrame, dishes: DataFrame) -> DataFrame:

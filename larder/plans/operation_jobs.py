@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import operations as O
+from larder.operators.change_feed import apply_changes, patchable_fields
 from larder.operators.ownership import field_settings, judge_patches
 from larder.plans.context import JobContext
 
@@ -143,12 +144,6 @@ def find_restaurants_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 PATCHED_TABLES = {"dish": "dishes", "restaurant": "restaurants", "order": "orders", "booking": "bookings"}
-FIXED_FIELDS = ("id", "items", "created_at", "updated_at")
-
-
-def patchable_fields(table: DataFrame) -> dict[str, str]:
-    """The fields of a table that patches may set, with their types."""
-    return {name: kind for name, kind in table.dtypes if name not in FIXED_FIELDS}
 
 
 def unknown_field_patches(feed: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -161,29 +156,14 @@ def unknown_field_patches(feed: DataFrame, tables: dict[str, DataFrame]) -> Data
 
 
 def apply_change_feed(ctx: JobContext) -> dict[str, DataFrame]:
-    """New snapshots of all entities after the whole change feed.
+    """New snapshots of all entities after the whole change feed, in request order.
 
-    Steps run in this order: user patches (with the email rule), patches of
-    the other entities, dish upserts, cancellations and deactivations, then
-    hard deletes with their cascades. Within a step, requests apply in
-    (requested_at, request_id) order. Patches of fields that a table lacks are
-    written to a table of rejected changes.
+    Patches of fields that a table lacks are written to a table of rejected changes.
     """
-    c = ctx.canon
     feed = ctx.raw("change_requests")
-    users, _ = O.patch_users(c.users, feed)
-    tables = {"users": users, "restaurants": c.restaurants, "dishes": c.dishes, "bookings": c.bookings,
-              "orders": c.orders}
+    tables = {name: getattr(ctx.canon, name) for name in ("users", "restaurants", "dishes", "bookings", "orders")}
     ctx.write(unknown_field_patches(feed, tables), "snapshots/after_changes_rejected")
-    for entity, name in PATCHED_TABLES.items():
-        patches = feed.filter((F.col("entity") == entity) & (F.col("action") == "patch"))
-        tables[name] = O.apply_field_changes(tables[name], patches, patchable_fields(tables[name]))
-    tables["dishes"] = O.upsert_dishes(tables["dishes"], feed)
-    _, tables["bookings"], tables["orders"], tables["users"] = O.apply_cancellations(
-        feed, tables["bookings"], tables["orders"], tables["users"])
-    removed = O.cascade_delete(feed, tables["users"], tables["restaurants"], tables["dishes"], tables["bookings"],
-                               tables["orders"])
-    return {name: O.remove_rows(df, removed, name) for name, df in tables.items()}
+    return apply_changes(feed, tables)
 
 
 def apply_change_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from larder.operators import operations as O
 from larder.operators import paths as P
-from larder.plans.operation_jobs import patchable_fields, unknown_field_patches
+from larder.operators.change_feed import patchable_fields
+from larder.plans.operation_jobs import unknown_field_patches
 from larder.sources.canonical import parse_items
 
 NOW = datetime.datetime(2025, 1, 1)
