@@ -78,19 +78,26 @@ def _booking_cancellations(feed: DataFrame, bookings: DataFrame) -> DataFrame:
     return rows.filter("own and was = 'reserved'").select("target_id", "k", _one_change("status", "cancelled").alias("changes"))
 
 
+def _writes(feed: DataFrame, dishes: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """The feed with its order ``k``, the dish upserts as writes of all fields, and the patches (and upserts) per table."""
+    feed = feed.withColumn("k", F.struct(F.col("requested_at").alias("at"), F.col("request_id").alias("id")))
+    changes = ["target_id", "k", "changes"]
+    writes = {name: feed.filter((F.col("entity") == entity) & (F.col("action") == "patch")).select(*changes)
+              for name, entity in ENTITIES.items()}
+    whole = F.array(*[F.struct(F.lit(f).alias("field"), _entry(f)["value"].alias("value")) for f in patchable_fields(dishes)])
+    upserts = feed.filter("entity = 'dish' and action = 'upsert'").withColumn("changes", whole).select(*changes)
+    writes["dishes"] = writes["dishes"].unionByName(upserts)
+    return feed, upserts, writes
+
+
 def apply_changes(feed: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """New versions of the tables users, restaurants, dishes, bookings and orders after all requests of ``feed``.
 
     Requests count in (requested_at, request_id) order. A patch may set any field but those in ``FIXED_FIELDS``; one that
     gives a user an email which another user has at that moment is refused as a whole.
     """
-    feed = feed.withColumn("k", F.struct(F.col("requested_at").alias("at"), F.col("request_id").alias("id")))
+    feed, upserts, writes = _writes(feed, tables["dishes"])
     changes = ["target_id", "k", "changes"]
-    writes = {name: feed.filter((F.col("entity") == entity) & (F.col("action") == "patch")).select(*changes)
-              for name, entity in ENTITIES.items()}
-    whole = F.array(*[F.struct(F.lit(f).alias("field"), _entry(f)["value"].alias("value")) for f in patchable_fields(tables["dishes"])])
-    upserts = feed.filter("entity = 'dish' and action = 'upsert'").withColumn("changes", whole).select(*changes)
-    writes["dishes"] = writes["dishes"].unionByName(upserts)
     removals = _removals(writes, feed, tables)
     last = {name: gone.groupBy("id").agg(F.max("gone").alias("gone")) for name, gone in removals.items()}
 
@@ -110,3 +117,30 @@ def apply_changes(feed: DataFrame, tables: dict[str, DataFrame]) -> dict[str, Da
             .join(kept["dishes"].select("id"), "id", "left_anti"))
     kept["dishes"] = kept["dishes"].unionByName(born, allowMissingColumns=True)
     return {name: apply_field_changes(table, writes[name], patchable_fields(table)) for name, table in kept.items()}
+
+
+def dish_price_periods(feed: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """``(product_id, valid_from, valid_to, price)``: every dish's price over time, as ``apply_changes`` would leave it.
+
+    ``valid_to`` is exclusive, and null while the price holds. A deleted dish has no price until an upsert brings it back.
+    Of several requests at the same time only the state after the last one counts.
+    """
+    feed, upserts, writes = _writes(feed, tables["dishes"])
+    removed = _removals(writes, feed, tables)["dishes"].select("id", F.col("gone").alias("k"), F.lit(False).alias("exists"))
+    entry = _entry("price")
+    price = entry["value"].try_cast("decimal(18,2)")
+    patches = feed.filter("entity = 'dish' and action = 'patch'").filter(
+        entry.isNotNull() & (entry["value"].isNull() | price.isNotNull()))
+    events = (tables["dishes"].select("id", F.col("created_at").alias("at"), F.lit(True).alias("exists"), "price")
+              .unionByName(upserts.select(F.col("target_id").alias("id"), "k", "k.at", F.lit(True).alias("exists"), price.alias("price")), True)
+              .unionByName(patches.select(F.col("target_id").alias("id"), "k", "k.at", price.alias("price")), True)
+              .unionByName(removed.withColumn("at", F.col("k.at")), True))
+    of_dish = Window.partitionBy("id").orderBy(F.asc_nulls_first("k"))
+    so_far = of_dish.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = events.withColumn("exists", F.coalesce(F.last("exists", True).over(so_far), F.lit(False)))
+    state = F.when(F.col("exists"), F.struct("price"))
+    states = events.select("id", "k", "at", state.alias("state"), F.lead("at").over(of_dish).alias("next")).filter(
+        "next is null or next != at")
+    changed = states.withColumn("before", F.lag("state").over(of_dish)).filter(~F.col("state").eqNullSafe(F.col("before")))
+    return changed.withColumn("valid_to", F.lead("at").over(of_dish)).filter("state is not null").select(
+        F.col("id").alias("product_id"), F.col("at").alias("valid_from"), "valid_to", "state.price")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import operations as O
-from larder.operators.change_feed import apply_changes, patchable_fields
+from larder.operators.change_feed import apply_changes, dish_price_periods, patchable_fields
 from larder.operators.ownership import field_settings, judge_patches
 from larder.plans.context import JobContext
 
@@ -175,3 +175,10 @@ def apply_change_requests_job(spark: SparkSession, source_dir: str) -> DataFrame
         row = written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         counts = row if counts is None else counts.unionByName(row)
     return counts
+
+
+def dish_price_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dish's price over time from both change feeds, to value past orders at the price of their day."""
+    ctx = JobContext(spark, source_dir)
+    tables = {name: getattr(ctx.canon, name) for name in ("users", "restaurants", "dishes", "bookings", "orders")}
+    return dish_price_periods(ctx.raw("change_requests").unionByName(ctx.raw("backoffice_requests")), tables)

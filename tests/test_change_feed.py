@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 
-from larder.operators.change_feed import apply_changes
+from larder.operators.change_feed import apply_changes, dish_price_periods
 from larder.schemas import RAW
 
 NOW = datetime.datetime(2025, 1, 1)
@@ -79,3 +79,22 @@ def test_the_feed_applies_in_request_order(spark):
     for name, table in got.items():
         assert {r["id"]: r.asDict() for r in table.collect()} == model[name], name
         assert model[name], name
+
+
+def test_price_periods_follow_patches_upserts_and_deletes(spark):
+    day = lambda n: NOW + datetime.timedelta(days=n)
+    rows = {"app_users": [(1,)], "restaurants": [(7, 1), (8, 2)], "dishes": [(1, 7), (2, 8)], "bookings": [], "food_orders": []}
+    tables = {}
+    for (raw, values), name in zip(rows.items(), COLUMNS):
+        ids = spark.createDataFrame([(*v, NOW) for v in values], {"app_users": "id long", "restaurants": "id long, admin_id long",
+                                    "dishes": "id long, restaurant_id long"}.get(raw, "id long, user_id long, restaurant_id long")
+                                    + ", created_at timestamp_ntz")
+        tables[name] = ids.selectExpr("*", "cast(5 as decimal(18,2)) as price")
+    new = [("price", "9"), ("restaurant_id", "8")]
+    asked = [("dish", 1, "patch", [("price", "6")], 1), ("dish", 1, "patch", [("price", "6.00")], 2), ("dish", 1, "patch", [("price", "7")], 3),
+             ("dish", 1, "patch", [("price", "8")], 3), ("user", 1, "delete", [], 4), ("dish", 1, "patch", [("price", "1")], 5),
+             ("dish", 1, "upsert", new, 6), ("dish", 3, "patch", [("price", "1")], 1), ("dish", 3, "upsert", new, 2), ("dish", 3, "delete", [], 3)]
+    feed = spark.createDataFrame([(k, e, t, a, 0, c, day(d)) for k, (e, t, a, c, d) in enumerate(asked)], RAW["change_requests"])
+    got = sorted((r[0], r[1], r[2], float(r[3])) for r in dish_price_periods(feed, tables).collect())
+    assert got == [(1, NOW, day(1), 5), (1, day(1), day(3), 6), (1, day(3), day(4), 8), (1, day(6), None, 9),
+                   (2, NOW, None, 5), (3, day(2), day(3), 9)]
