@@ -178,13 +178,46 @@ def test_repeated_passages_are_found_and_cut(spark, odd_texts):
     assert left[first + 2] == texts[first + 2].replace(shared + "\n", "")
 
 
-def test_tree_nodes_cover_every_long_subsequence():
-    hashes = np.random.default_rng(3).permutation(60)
-    nodes = passages.tree_nodes(hashes, 8)
-    for start in range(60):
-        for end in range(start + 8, 61):
-            at = start + hashes[start:end].argmin()
-            assert sum(a <= start and end - 1 <= b and m == at for a, m, b in nodes) == 1
+def exact_repeats(texts: list) -> dict[int, set]:
+    """By document, the words that lie in 50 words in a row which a document before it has too."""
+    seen, repeats = {}, {}
+    for k, text in enumerate(texts):
+        words = text.split()
+        for at in range(len(words) - 49):
+            if seen.setdefault(tuple(words[at : at + 50]), k) < k:
+                repeats.setdefault(k, set()).update(range(at, at + 50))
+    return repeats
+
+
+def found_words(rows) -> dict[int, set]:
+    found = {}
+    for r in rows:
+        found.setdefault(r["doc_id"], set()).update(range(r["first_word"], r["first_word"] + r["words"]))
+    return found
+
+
+def test_no_exact_repeat_of_frequent_lines_is_missed(spark):
+    rng = random.Random(4)
+    lines = [prose(k, 9) for k in range(1000, 1040)]
+    held = [" ".join(rng.sample(lines, 7)) for _ in range(60)]
+    # Between a passage and its repeat lie many texts that have its lines, but in another order.
+    texts = [f"{prose(k, 30)} {passage} {prose(k + 5000, 30)}" for k, passage in enumerate(held)]
+    texts += [" ".join(rng.sample(lines, 20)) for _ in range(300)]
+    texts += [f"{prose(k + 7000, 20)} {passage} {prose(k + 9000, 40)}" for k, passage in enumerate(held)]
+    found, repeats = found_words(passages.repeated_passages(documents(spark, texts)).collect()), exact_repeats(texts)
+    assert set(range(360, 420)) <= repeats.keys()
+    assert all(words <= found.get(k, set()) for k, words in repeats.items())
+
+
+def test_window_keys_and_contents():
+    shingles = np.random.default_rng(3).integers(0, 1 << 60, 90).astype(np.uint64)
+    shingles[50:80] = shingles[10:40]
+    keys, contents = passages.window_keys(shingles, 11), passages.window_contents(shingles, 11)
+    assert keys.shape == (passages.BANDS, 80) and contents.shape == (80,)
+    assert (keys % passages.BANDS == np.arange(passages.BANDS)[:, None]).all()
+    assert (keys[:, 10:30] == keys[:, 50:70]).all()
+    assert [[j for j in range(80) if contents[j] == c] for c in contents] == [
+        [k, k + 40] if 10 <= k < 30 else [k - 40, k] if 50 <= k < 70 else [k] for k in range(80)]
 
 
 def test_languages_on_held_out_texts(spark):
