@@ -209,6 +209,20 @@ def test_no_exact_repeat_of_frequent_lines_is_missed(spark):
     assert all(words <= found.get(k, set()) for k, words in repeats.items())
 
 
+def test_every_copy_within_a_document_is_found(spark):
+    footer = prose(60, 70)
+    changed = footer.split()
+    changed[35] = "changed"
+    texts = [f"{prose(61, 40)} {footer}", f"{footer} {prose(62, 80)} {footer} {prose(63, 30)} {' '.join(changed)}",
+             f"{' '.join(footer.split()[:30])} {prose(64, 90)} {' '.join(changed)}"]
+    docs = documents(spark, texts)
+    found = passages.repeated_passages(docs)
+    words = found_words(found.collect())
+    assert words == {1: {*range(70), *range(150, 220), *range(250, 320)}, 2: {*range(120, 190)}}
+    left = {r["doc_id"]: r["text"] for r in passages.remove_passages(docs, found).collect()}
+    assert left[0] == texts[0] and left[1].split() == f"{prose(62, 80)} {prose(63, 30)}".split()
+
+
 def test_window_keys_and_contents():
     shingles = np.random.default_rng(3).integers(0, 1 << 60, 90).astype(np.uint64)
     shingles[50:80] = shingles[10:40]
