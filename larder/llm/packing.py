@@ -26,19 +26,21 @@ OPEN_SEQUENCES = BUCKET_PIECES = 1 << 14
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
-def read_vocabulary(tokenizer_file: str) -> dict[bytes, int]:
+def read_vocabulary(tokenizer_file: str) -> tuple[dict[bytes, int], dict[str, int]]:
     """Token bytes and ids of a byte-level BPE ``tokenizer.json``, whose ids follow the order of its merges.
 
+    The second result holds the added tokens, which stand for a whole string wherever a text has it.
+
     Such files write each byte as a printable character: printable Latin-1 bytes as themselves, the others as the
     characters from U+0100 on.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         stored = json.load(file)
-    special = {token["content"] for token in stored["added_tokens"]}
+    added = {token["content"]: token["id"] for token in stored["added_tokens"]}
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
-    return {bytes(byte_of[c] for c in t): i for t, i in stored["model"]["vocab"].items() if t not in special}
+    return {bytes(byte_of[c] for c in t): i for t, i in stored["model"]["vocab"].items() if t not in added}, added
 
 
 def cut(total: int, capacity: int) -> list[tuple[int, int]]:
@@ -53,16 +55,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
     """One row per piece of each document: where it starts, its length and the CRC-32 of its ids.
 
     A document is its text's ids (none for a null text) and ``end_id``. With ``keep_ids`` the column ``ids`` holds the
-    ids themselves as little-endian 32-bit integers. Strings of special tokens in a text are ordinary text.
+    ids themselves as little-endian 32-bit integers. The string of an added token in a text becomes that token.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        ranks, added = vocabulary.value
+        encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     own = ids[start : start + length].tobytes()
                     rows.append((doc_id, piece, start, length, zlib.crc32(own), own if keep_ids else None))

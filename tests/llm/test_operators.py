@@ -91,10 +91,9 @@ def tokenizer_file(tmp_path_factory) -> str:
 
 
 def test_packing_keeps_every_token(spark, odd_texts, tokenizer_file):
-    texts = [*odd_texts, "a <|end|> b"]
+    texts = [*odd_texts, "a <|end|> b", "<|end|><|end|>kar  <|end|>\n<|end"]
     rows = packing.pack_documents(documents(spark, texts), tokenizer_file, 256, 0, keep_ids=True).collect()
     model = Tokenizer.from_file(tokenizer_file)
-    model.encode_special_tokens = True
     for k, text in enumerate(texts):
         own = sorted((r for r in rows if r["doc_id"] == k), key=lambda r: r["piece"])
         ids = np.concatenate([np.frombuffer(r["ids"], "<u4") for r in own]).tolist()
