@@ -19,6 +19,8 @@ DIMENSIONS = 2048
 #: Letters a to z have classes of their own, all other letters share the rest; 0 stands for what is between words.
 CLASSES = 64
 UNDETERMINED = "und"
+#: From so many trigrams on, a text in a known language scores clearly more than noise.
+ENOUGH_TRIGRAMS = 100
 
 
 def letter_classes() -> np.ndarray:
@@ -90,8 +92,8 @@ def learn_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     return {lang: vector for lang, vector in sorted(prototypes.items()) if vector.any()}
 
 
-def _judge(spark: SparkSession, prototypes: dict[str, np.ndarray]) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray]]:
-    """A function for tasks that gives each text's language and score."""
+def _judge(spark: SparkSession, prototypes: dict[str, np.ndarray]) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """A function for tasks that gives each text's language, score and number of trigrams."""
     langs, classes, letters = np.array([*prototypes, UNDETERMINED], object), letter_classes(), letter_vectors()
     matrix = np.array([v / np.linalg.norm(v) for v in prototypes.values()]).reshape(-1, DIMENSIONS)
     if len(matrix) > 1:
@@ -101,7 +103,7 @@ def _judge(spark: SparkSession, prototypes: dict[str, np.ndarray]) -> Callable[[
     codes = np.arange(CLASSES**3).reshape(CLASSES, -1)
     likeness = spark.sparkContext.broadcast(np.concatenate([trigram_vectors(c, letters) @ matrix for c in codes]))
 
-    def judge(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def judge(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         table, n = likeness.value, len(texts)
         found, owner = trigrams(texts.to_pylist(), classes)
         products = np.array([np.bincount(owner, column[found], n) for column in table.T] + [np.full(n, -np.inf)])
@@ -113,7 +115,7 @@ def _judge(spark: SparkSession, prototypes: dict[str, np.ndarray]) -> Callable[[
         ranked = np.sort(cosines, axis=0)
         best = np.where(known, cosines.argmax(axis=0), len(langs) - 1)
         score = np.where(known, np.clip((ranked[-1] - ranked[-2 if len(ranked) > 1 else -1]) / 2, 0, 1), 0.0)
-        return pa.array(langs[best], pa.string()), score
+        return pa.array(langs[best], pa.string()), score, np.bincount(owner, minlength=n)
 
     return judge
 
@@ -130,7 +132,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, score = judge(batch.column(1))
+            langs, score, _ = judge(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), langs, pa.array(score)], ["doc_id", "lang_pred", "score"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -139,13 +141,16 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id_co
 
 def keep_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], least_score: float,
                    text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is in one of the languages with at least ``least_score``."""
+    """The rows of ``docs``, unchanged, whose text is in one of the languages with at least ``least_score``.
+
+    Short texts score less even if they are clean, so below ``ENOUGH_TRIGRAMS`` the least score shrinks with the length.
+    """
     judge, at = _judge(docs.sparkSession, prototypes), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, score = judge(batch.column(at))
-            kept = (score >= least_score) & (langs.to_numpy(zero_copy_only=False) != UNDETERMINED)
+            langs, score, length = judge(batch.column(at))
+            kept = (score >= least_score * np.minimum(length / ENOUGH_TRIGRAMS, 1)) & (langs.to_numpy(zero_copy_only=False) != UNDETERMINED)
             yield batch.filter(pa.array(kept))
 
     return docs.mapInArrow(run, docs.schema)

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
+import corpus_pipeline
 from larder.llm import (language_id, mixing, packing, passages, quality, sharding, simhash, sketches, url_rules,
                         vector_search)
 
@@ -249,6 +250,23 @@ def test_languages_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_only_texts_in_a_learned_language_stay(spark):
+    """All languages here are made up for the test."""
+    def text(seed: int, syllables: list, n: int) -> str:
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choice(syllables) for _ in range(rng.randint(1, 3))) for _ in range(n))
+
+    known = {"xx": ["bra", "dol", "ki", "wen", "sta", "ro"], "yy": ["nao", "eli", "sou", "tie", "ca", "mu"],
+             "zz": ["ghy", "pfe", "ux", "jor", "vil", "qa"]}
+    learnt = documents(spark, [text(k, known[lang], 200) for lang in known for k in range(20)], [x for x in known for _ in range(20)])
+    prototypes = language_id.learn_prototypes(learnt)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    texts = [text(k, known[lang], n) for lang in known for n in (3, 30, 300) for k in range(100, 105)]
+    foreign = [text(k, letters, 600) for k in range(40)]
+    kept = language_id.keep_languages(documents(spark, texts + foreign), prototypes, corpus_pipeline.LEAST_LANGUAGE_SCORE)
+    assert {r["doc_id"] for r in kept.collect()} == set(range(len(texts)))
+
+
 def test_quality_on_held_out_texts(spark):
     texts = [prose(k, 60) if k % 2 else prose(k, 60).replace(" ", " ### ") for k in range(300)]
     docs = documents(spark, [*texts, None, ""])
