@@ -8,17 +8,24 @@ nothing of what it was before.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.operations import apply_field_changes, judge_user_patches
 from larder.operators.ownership import holding_periods
+from larder.session import cut_lineage
 
 FIXED_FIELDS = ("id", "items", "created_at", "updated_at")
 #: The rows that each table's rows belong to: column and table.
 BELONGS_TO = {"users": {}, "restaurants": {"admin_id": "users"}, "dishes": {"restaurant_id": "restaurants"},
               "bookings": {"user_id": "users", "restaurant_id": "restaurants"},
               "orders": {"user_id": "users", "restaurant_id": "restaurants"}}
+#: What a request may ask for.
+ALLOWED = """action = 'patch' and entity in ('user', 'restaurant', 'dish', 'booking', 'order') or action = 'upsert' and entity = 'dish'
+or action = 'cancel' and entity in ('booking', 'order') or action = 'deactivate' and entity = 'user'
+or action = 'delete' and entity in ('user', 'restaurant', 'dish')"""
 ENTITIES = {"users": "user", "restaurants": "restaurant", "dishes": "dish", "bookings": "booking", "orders": "order"}
 
 
@@ -51,12 +58,12 @@ def _removals(writes: dict[str, DataFrame], feed: DataFrame, tables: dict[str, D
             gone = gone.unionByName(held.join(lost, "holder").filter(then).select(F.col("row").alias("id"), "gone"))
         if name != "dishes":  # What cannot come back goes only once, and takes nothing along later.
             gone = gone.groupBy("id").agg(F.min("gone").alias("gone")).join(tables[name].select("id"), "id", "left_semi")
-        removals[name] = gone
+        removals[name] = cut_lineage(gone)
     return removals
 
 
 def _booking_cancellations(feed: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The cancellations that find their booking reserved and come from its user at that moment.
+    """``(request_id, target_id, k, reason)``: the booking cancellations, judged by the booking's user and status at that moment.
 
     After its user's attempt a booking is never reserved, whether the attempt counted or not, until a patch reserves it.
     """
@@ -66,7 +73,7 @@ def _booking_cancellations(feed: DataFrame, bookings: DataFrame) -> DataFrame:
     user, status = _entry("user_id"), _entry("status")
     usable = user["value"].isNull() | user["value"].try_cast("long").isNotNull()
     moves = events.select(
-        "target_id", "k", "action", "requested_by",
+        "request_id", "target_id", "k", "action", "requested_by",
         F.when((F.col("action") == "patch") & user.isNotNull() & usable, F.struct(user["value"].try_cast("long").alias("user_id"))).alias("owner"),
         F.when((F.col("action") == "patch") & status.isNotNull(), F.struct(status["value"].alias("status"))).alias("state"))
     rows = start.unionByName(moves, allowMissingColumns=True).join(asked, "target_id", "left_semi")
@@ -75,7 +82,8 @@ def _booking_cancellations(feed: DataFrame, bookings: DataFrame) -> DataFrame:
     rows = rows.withColumn("own", own).withColumn(
         "state", F.when(F.col("own"), F.struct(F.lit("cancelled").alias("status"))).otherwise(F.col("state")))
     rows = rows.withColumn("was", F.last("state", True).over(before)["status"])
-    return rows.filter("own and was = 'reserved'").select("target_id", "k", _one_change("status", "cancelled").alias("changes"))
+    reason = F.when(~F.col("own"), "not_owner").when(~F.col("was").eqNullSafe("reserved"), "not_cancellable")
+    return rows.filter("action = 'cancel'").select("request_id", "target_id", "k", reason.alias("reason"))
 
 
 def _writes(feed: DataFrame, dishes: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
@@ -90,33 +98,81 @@ def _writes(feed: DataFrame, dishes: DataFrame) -> tuple[DataFrame, DataFrame, d
     return feed, upserts, writes
 
 
-def apply_changes(feed: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """New versions of the tables users, restaurants, dishes, bookings and orders after all requests of ``feed``.
-
-    Requests count in (requested_at, request_id) order. A patch may set any field but those in ``FIXED_FIELDS``; one that
-    gives a user an email which another user has at that moment is refused as a whole.
+def _with_standing_target(feed: DataFrame, tables: dict[str, DataFrame], upserts: DataFrame, removals: dict[str, DataFrame]) -> DataFrame:
+    """``request_id`` of the requests whose target exists at their moment."""
+    found = feed.limit(0).select("request_id")
+    for name, entity in ENTITIES.items():
+        own = feed.filter(F.col("entity") == entity).select("request_id", "k", F.col("target_id").alias("id"))
+        old = tables[name].select("id").join(own, "id", "left_semi")
+        if name == "dishes":  # These may go and come back.
+            events = (own.unionByName(old.withColumn("exists", F.lit(True)), True)
+                      .unionByName(upserts.select(F.col("target_id").alias("id"), "k", F.lit(True).alias("exists")), True)
+                      .unionByName(removals[name].select("id", F.col("gone").alias("k"), F.lit(False).alias("exists")), True))
+            before = Window.partitionBy("id").orderBy(F.asc_nulls_first("k"), F.asc_nulls_first("exists"))
+            standing = events.withColumn("stands", F.last("exists", True).over(before)).filter("request_id is not null and stands")
+        else:
+            standing = own.join(old, "id", "left_semi").join(removals[name], "id", "left").filter("gone is null or k <= gone")
+        found = found.unionByName(standing.select("request_id"))
+    return found
+
+
+@dataclass
+class SettledFeed:
+    """What a feed does to the tables: writes and removals per table, dish upserts, and what became of each request."""
+
+    writes: dict[str, DataFrame]
+    removals: dict[str, DataFrame]
+    upserts: DataFrame
+    results: DataFrame
+
+
+def settle_feed(feed: DataFrame, tables: dict[str, DataFrame]) -> SettledFeed:
+    """Decide all requests of ``feed`` in (requested_at, request_id) order.
+
+    A patch may set any field but those in ``FIXED_FIELDS``; one that gives a user an email which another user has at that
+    moment is refused as a whole. ``results`` has ``(request_id, applied, reason)``, with the reasons 'unsupported',
+    'unknown_target', 'email_taken', 'not_owner' and 'not_cancellable'.
     """
-    feed, upserts, writes = _writes(feed, tables["dishes"])
+    asked = feed.select("request_id", F.coalesce(F.expr(ALLOWED), F.lit(False)).alias("allowed"), "action")
+    feed, upserts, writes = _writes(feed.filter(ALLOWED), tables["dishes"])
     changes = ["target_id", "k", "changes"]
     removals = _removals(writes, feed, tables)
-    last = {name: gone.groupBy("id").agg(F.max("gone").alias("gone")) for name, gone in removals.items()}
 
     left = removals["users"].select(F.col("id").alias("user"), F.col("gone").alias("k"))
     too_late = feed.join(left.select(F.col("user").alias("target_id"), F.col("k").alias("gone")), "target_id").filter(
         "entity = 'user' and k > gone").select("request_id")
-    patches, _ = judge_user_patches(tables["users"], feed.join(too_late, "request_id", "left_anti").drop("k"), left)
+    patches, rejected = judge_user_patches(tables["users"], feed.join(too_late, "request_id", "left_anti").drop("k"), left)
     off = feed.filter("entity = 'user' and action = 'deactivate'").withColumn("changes", _one_change("active", "false"))
     writes["users"] = patches.select(*changes).unionByName(off.select(*changes))
     cancelled = feed.filter("entity = 'order' and action = 'cancel'").withColumn("changes", _one_change("status", "cancelled"))
     writes["orders"] = writes["orders"].unionByName(cancelled.select(*changes))
-    writes["bookings"] = writes["bookings"].unionByName(_booking_cancellations(feed, tables["bookings"]))
-
+    cancels = _booking_cancellations(feed, tables["bookings"])
+    done = cancels.filter("reason is null").withColumn("changes", _one_change("status", "cancelled"))
+    writes["bookings"] = writes["bookings"].unionByName(done.select(*changes))
+
+    standing = _with_standing_target(feed, tables, upserts, removals).withColumn("stands", F.lit(True))
+    refused = rejected.unionByName(cancels.select("request_id", "reason")).filter("reason is not null")
+    reason = (F.when(~F.col("allowed"), "unsupported").when(F.col("action") == "upsert", None)
+              .when(F.col("stands").isNull(), "unknown_target").otherwise(F.col("reason")))
+    results = (asked.join(standing, "request_id", "left").join(refused, "request_id", "left")
+               .withColumn("reason", reason).select("request_id", F.col("reason").isNull().alias("applied"), "reason"))
+    return SettledFeed(writes, removals, upserts, results)
+
+
+def apply_settled(settled: SettledFeed, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """New versions of the tables users, restaurants, dishes, bookings and orders after the requests of a settled feed."""
+    last = {name: gone.groupBy("id").agg(F.max("gone").alias("gone")) for name, gone in settled.removals.items()}
     kept = {name: table.join(last[name], "id", "left_anti").select(*table.columns) for name, table in tables.items()}
-    born = (upserts.select(F.col("target_id").alias("id"), "k").join(last["dishes"], "id", "left")
+    born = (settled.upserts.select(F.col("target_id").alias("id"), "k").join(last["dishes"], "id", "left")
             .filter("gone is null or k > gone").groupBy("id").agg(F.min("k.at").alias("created_at"))
             .join(kept["dishes"].select("id"), "id", "left_anti"))
     kept["dishes"] = kept["dishes"].unionByName(born, allowMissingColumns=True)
-    return {name: apply_field_changes(table, writes[name], patchable_fields(table)) for name, table in kept.items()}
+    return {name: apply_field_changes(table, settled.writes[name], patchable_fields(table)) for name, table in kept.items()}
+
+
+def apply_changes(feed: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables after all requests of ``feed``, decided as ``settle_feed`` says."""
+    return apply_settled(settle_feed(feed, tables), tables)
 
 
 def dish_price_periods(feed: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

@@ -252,20 +252,25 @@ def upsert_dishes(dishes: DataFrame, requests: DataFrame) -> DataFrame:
     return untouched.select(*DISH_COLUMNS).unionByName(rows.select(*DISH_COLUMNS))
 
 
-def apply_cancellations(requests: DataFrame, bookings: DataFrame, orders: DataFrame, users: DataFrame):
-    """Apply cancellations and deactivations; returns (results, bookings, orders, users)."""
-    reqs = requests.filter(((F.col("action") == "cancel") & F.col("entity").isin("booking", "order"))
-                           | ((F.col("action") == "deactivate") & (F.col("entity") == "user")))
-    reqs = reqs.select("request_id", "entity", "target_id", "requested_by", "requested_at", _key().alias("k"))
+def judge_booking_cancels(cancels: DataFrame, bookings: DataFrame) -> DataFrame:
+    """``(request_id, target_id, requested_at, reason)`` of booking cancellations; the reason is null for those that succeed."""
     b = bookings.select(F.col("id").alias("target_id"), F.col("user_id").alias("_owner"), F.col("status").alias("_status"))
-    br = reqs.filter(F.col("entity") == "booking").join(b, "target_id", "left")
+    br = cancels.withColumn("k", _key()).join(b, "target_id", "left")
     owner = F.col("requested_by") == F.col("_owner")
     first_owner = (br.filter(owner).groupBy("target_id").agg(F.min("k").alias("_first")))
     br = br.join(first_owner, "target_id", "left")
-    b_reason = (F.when(F.col("_owner").isNull(), F.lit("unknown_target"))
-                .when(~owner, F.lit("not_owner"))
-                .when((F.col("k") != F.col("_first")) | (F.col("_status") != "reserved"), F.lit("not_cancellable")))
-    b_res = br.select("request_id", "target_id", "requested_at", b_reason.alias("reason"))
+    reason = (F.when(F.col("_owner").isNull(), F.lit("unknown_target"))
+              .when(~owner, F.lit("not_owner"))
+              .when((F.col("k") != F.col("_first")) | (F.col("_status") != "reserved"), F.lit("not_cancellable")))
+    return br.select("request_id", "target_id", "requested_at", reason.alias("reason"))
+
+
+def apply_cancellations(requests: DataFrame, bookings: DataFrame, orders: DataFrame, users: DataFrame):
+    """Apply cancellations and deactivations; returns (results, bookings, orders, users)."""
+    reqs = requests.filter(((F.col("action") == "cancel") & F.col("entity").isin("booking", "order"))
+                           | ((F.col("action") == "deactivate") & (F.col("entity") == "user")))
+    reqs = reqs.select("request_id", "entity", "target_id", "requested_by", "requested_at")
+    b_res = judge_booking_cancels(reqs.filter(F.col("entity") == "booking"), bookings)
     o_ids = orders.select(F.col("id").alias("target_id"), F.lit(True).alias("_exists"))
     u_ids = users.select(F.col("id").alias("target_id"), F.lit(True).alias("_exists"))
 

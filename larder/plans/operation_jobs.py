@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import operations as O
+from larder.operators.booking_replay import replay_bookings
 from larder.operators.change_feed import apply_changes, dish_price_periods, patchable_fields
+from larder.operators.history import items_at_past_prices
 from larder.operators.ownership import field_settings, judge_patches
+from larder.operators.warehouse import order_item_lines
 from larder.plans.context import JobContext
 
 PAGE_SKIP = 0
@@ -43,6 +46,12 @@ def assign_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return O.assign_tables(ctx.raw("booking_requests"), ctx.canon.bookings, ctx.canon.restaurants)
 
 
+def replay_bookings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The table of every booking and request, given out in order of arrival with cancelled tables used again."""
+    ctx = JobContext(spark, source_dir)
+    return replay_bookings(ctx.canon.bookings, ctx.raw("booking_requests"), ctx.raw("change_requests"), ctx.canon.restaurants)
+
+
 def admit_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = JobContext(spark, source_dir)
     return O.admit_orders(ctx.raw("order_requests"), ctx.canon.dishes, ctx.canon.restaurants)
@@ -128,7 +137,7 @@ def restaurant_patch_ownership_job(spark: SparkSession, source_dir: str) -> Data
     """
     ctx = JobContext(spark, source_dir)
     c = ctx.canon
-    feed = ctx.raw("change_requests").unionByName(ctx.raw("backoffice_requests"))
+    feed = both_feeds(ctx)
     judged = ctx.publish(judge_patches(feed, c.users, c.restaurants, c.dishes), "owned_patches/judged")
     applied = judged.filter("reason is null")
     for entity, table in (("restaurant", c.restaurants), ("dish", c.dishes)):
@@ -146,6 +155,11 @@ def find_restaurants_job(spark: SparkSession, source_dir: str) -> DataFrame:
 PATCHED_TABLES = {"dish": "dishes", "restaurant": "restaurants", "order": "orders", "booking": "bookings"}
 
 
+def both_feeds(ctx: JobContext) -> DataFrame:
+    """The requests of the ordering service and of the back office."""
+    return ctx.raw("change_requests").unionByName(ctx.raw("backoffice_requests"))
+
+
 def unknown_field_patches(feed: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per patched field that its table does not have or does not let patches set."""
     fields = feed.filter("action = 'patch'").select("request_id", "entity", F.explode("changes.field").alias("field"))
@@ -161,7 +175,7 @@ def apply_change_feed(ctx: JobContext) -> dict[str, DataFrame]:
     Patches of fields that a table lacks are written to a table of rejected changes.
     """
     feed = ctx.raw("change_requests")
-    tables = {name: getattr(ctx.canon, name) for name in ("users", "restaurants", "dishes", "bookings", "orders")}
+    tables = ctx.canon.tables
     ctx.write(unknown_field_patches(feed, tables), "snapshots/after_changes_rejected")
     return apply_changes(feed, tables)
 
@@ -180,5 +194,10 @@ def apply_change_requests_job(spark: SparkSession, source_dir: str) -> DataFrame
 def dish_price_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dish's price over time from both change feeds, to value past orders at the price of their day."""
     ctx = JobContext(spark, source_dir)
-    tables = {name: getattr(ctx.canon, name) for name in ("users", "restaurants", "dishes", "bookings", "orders")}
-    return dish_price_periods(ctx.raw("change_requests").unionByName(ctx.raw("backoffice_requests")), tables)
+    return dish_price_periods(both_feeds(ctx), ctx.canon.tables)
+
+
+def order_items_at_past_prices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line at the price its dish had when the order was placed."""
+    ctx = JobContext(spark, source_dir)
+    return items_at_past_prices(order_item_lines(ctx.canon.orders), dish_price_periods(both_feeds(ctx), ctx.canon.tables))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans.context import JobContext
 from larder.streaming.bookings import run_booking_occupancy
+from larder.streaming.changes import run_change_feed
 from larder.streaming.orders import run_hourly_activity, run_order_facts
 
 
@@ -26,3 +27,9 @@ def streaming_hourly_activity_job(spark: SparkSession, source_dir: str) -> DataF
 def streaming_booking_occupancy_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = JobContext(spark, source_dir)
     return run_booking_occupancy(spark, source_dir, ctx.path("streams/booking_occupancy"))
+
+
+def streaming_change_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every request of both change feeds; keeps current tables under the job's store."""
+    ctx = JobContext(spark, source_dir)
+    return run_change_feed(spark, source_dir, ctx.canon.tables, ctx.path("streams/change_feed"))

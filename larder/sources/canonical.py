@@ -158,5 +158,10 @@ class Canonical:
     def orders(self) -> DataFrame:
         return self._get("orders")[0]
 
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """All five canonical tables by name."""
+        return {name: getattr(self, name) for name in ("users", "restaurants", "dishes", "bookings", "orders")}
+
     def quarantine(self, name: str) -> DataFrame | None:
         return self._get(name)[1]

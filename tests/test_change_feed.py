@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime
 import random
 
-from larder.operators.change_feed import apply_changes, dish_price_periods
+import pytest
+
+from larder.operators.change_feed import apply_settled, dish_price_periods, settle_feed
 from larder.schemas import RAW
+from larder.streaming.changes import current_tables, run_change_feed
 
 NOW = datetime.datetime(2025, 1, 1)
 COLUMNS = {"users": "id long, email string, name string, active boolean", "restaurants": "id long, name string, admin_id long",
@@ -27,28 +30,38 @@ def _delete(tables, name, gone):
 
 
 def _replay(feed, tables):
-    for _, entity, target, action, by, changes, at in sorted(feed, key=lambda r: (r[6], r[0])):
-        rows, changes = tables[TABLES[entity]], dict(changes)
+    """Apply the requests to ``tables`` and return why some were refused."""
+    reasons = {}
+    for number, entity, target, action, by, changes, at in sorted(feed, key=lambda r: (r[6], r[0])):
+        rows, changes = tables.get(TABLES.get(entity), {}), dict(changes)
+        if entity not in TABLES or action == "delete" and entity in ("booking", "order"):
+            reasons[number] = "unsupported"
+            continue
         row = rows.get(target)
         if action == "upsert":
             rows[target] = {"id": target, "name": changes.get("name"), "restaurant_id": int(changes["restaurant_id"]),
                             "created_at": row["created_at"] if row else at, "updated_at": at}
         elif row is None:
-            continue
+            reasons[number] = "unknown_target"
         elif action == "delete":
             _delete(tables, TABLES[entity], lambda r: r["id"] == target)
         elif action == "patch":
             if entity == "user" and any(r["email"] == changes.get("email", "") and r is not row for r in rows.values()):
+                reasons[number] = "email_taken"
                 continue
             row.update({f: int(v) if f.endswith("_id") else v for f, v in changes.items()}, updated_at=at)
         elif action == "deactivate":
             row.update(active=False, updated_at=at)
         elif entity == "order" or (row["user_id"] == by and row["status"] == "reserved"):
             row.update(status="cancelled", updated_at=at)
+        else:
+            reasons[number] = "not_cancellable" if row["user_id"] == by else "not_owner"
+    return reasons
 
 
-def test_the_feed_applies_in_request_order(spark):
-    rng = random.Random(11)
+def made_up_feed(spark, seed):
+    """Tables as DataFrames and as dictionaries, and 500 requests that often meet on the same rows."""
+    rng = random.Random(seed)
     pick = lambda n: rng.randrange(n)
     tables = {"users": [(k, f"{k}@x", "n", True) for k in range(12)], "restaurants": [(k, "n", pick(12)) for k in range(12)],
               "dishes": [(k, "n", pick(12)) for k in range(20)],
@@ -70,15 +83,40 @@ def test_the_feed_applies_in_request_order(spark):
             continue
         feed.append((number, entity, pick(22 if entity == "dish" else 13 if entity in ("user", "restaurant") else 40), action, pick(4),
                      changes, NOW + datetime.timedelta(hours=number // 2)))
+    feed += [(600, "order", 1, "delete", 0, [], NOW), (601, "menu", 1, "patch", 0, [("name", "x")], NOW)]
     frames, model = {}, {}
     for name, rows in tables.items():
         frames[name] = spark.createDataFrame([(*r, NOW, NOW) for r in rows], f"{COLUMNS[name]}, created_at timestamp_ntz, updated_at timestamp_ntz")
         model[name] = {r["id"]: r.asDict() for r in frames[name].collect()}
-    got = apply_changes(spark.createDataFrame(feed, RAW["change_requests"]), frames)
-    _replay(feed, model)
-    for name, table in got.items():
+    return frames, model, feed
+
+
+def test_the_feed_applies_in_request_order(spark):
+    frames, model, feed = made_up_feed(spark, 11)
+    settled = settle_feed(spark.createDataFrame(feed, RAW["change_requests"]), frames)
+    reasons = _replay(feed, model)
+    for name, table in apply_settled(settled, frames).items():
         assert {r["id"]: r.asDict() for r in table.collect()} == model[name], name
         assert model[name], name
+    assert {r["request_id"]: (r["applied"], r["reason"]) for r in settled.results.collect()} == {
+        r[0]: (r[0] not in reasons, reasons.get(r[0])) for r in feed}
+    assert {*reasons.values()} == {"unsupported", "unknown_target", "email_taken", "not_owner", "not_cancellable"}
+
+
+@pytest.mark.parametrize("order", ["as asked", "late"])
+def test_the_stream_gives_the_same_in_any_split(spark, tmp_path, order):
+    frames, model, feed = made_up_feed(spark, 12)
+    reasons = _replay(feed, model)
+    feed.sort(key=lambda r: (r[6], r[0]))
+    parts = [feed[:200], feed[200:]] if order == "as asked" else [feed[1::2], feed[::2]]
+    for number, part in enumerate(parts):
+        for half, name in enumerate(("change_requests", "backoffice_requests")):
+            spark.createDataFrame(part[half::2], RAW["change_requests"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/{name}.parquet")
+        results = run_change_feed(spark, f"{tmp_path}/in", frames, f"{tmp_path}/state")  # A stop and a restart each time.
+    assert {r["request_id"]: (r["applied"], r["reason"]) for r in results.collect()} == {
+        r[0]: (r[0] not in reasons, reasons.get(r[0])) for r in feed}
+    for name, table in current_tables(spark, f"{tmp_path}/state").items():
+        assert {r["id"]: r.asDict() for r in table.collect()} == model[name], name
 
 
 def test_price_periods_follow_patches_upserts_and_deletes(spark):
