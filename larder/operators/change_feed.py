@@ -34,7 +34,8 @@ def patchable_fields(table: DataFrame) -> dict[str, str]:
     return {name: kind for name, kind in table.dtypes if name not in FIXED_FIELDS}
 
 
-def _entry(field: str):
+def last_entry(field: str):
+    """What a request's ``changes`` set a field to at last; null if they don't list it."""
     return F.try_element_at(F.filter("changes", lambda c: c["field"] == field), F.lit(-1))
 
 
@@ -49,7 +50,7 @@ def _removals(writes: dict[str, DataFrame], feed: DataFrame, tables: dict[str, D
         gone = feed.filter((F.col("action") == "delete") & (F.col("entity") == ENTITIES[name])).select(
             F.col("target_id").alias("id"), F.col("k").alias("gone"))
         for column, parent in parents.items():
-            moves = writes[name].withColumn("entry", _entry(column)).filter("entry is not null").select(
+            moves = writes[name].withColumn("entry", last_entry(column)).filter("entry is not null").select(
                 F.col("target_id").alias("row"), "k", F.col("entry.value").alias("text"),
                 F.col("entry.value").try_cast("long").alias("holder")).filter("text is null or holder is not null")
             held = holding_periods(tables[name].select(F.col("id").alias("row"), F.col(column).alias("holder")), moves)
@@ -70,7 +71,7 @@ def _booking_cancellations(feed: DataFrame, bookings: DataFrame) -> DataFrame:
     events = feed.filter("entity = 'booking' and action in ('patch', 'cancel')")
     asked = events.filter("action = 'cancel'").select("target_id").distinct()
     start = bookings.select(F.col("id").alias("target_id"), F.struct("user_id").alias("owner"), F.struct("status").alias("state"))
-    user, status = _entry("user_id"), _entry("status")
+    user, status = last_entry("user_id"), last_entry("status")
     usable = user["value"].isNull() | user["value"].try_cast("long").isNotNull()
     moves = events.select(
         "request_id", "target_id", "k", "action", "requested_by",
@@ -92,7 +93,7 @@ def _writes(feed: DataFrame, dishes: DataFrame) -> tuple[DataFrame, DataFrame, d
     changes = ["target_id", "k", "changes"]
     writes = {name: feed.filter((F.col("entity") == entity) & (F.col("action") == "patch")).select(*changes)
               for name, entity in ENTITIES.items()}
-    whole = F.array(*[F.struct(F.lit(f).alias("field"), _entry(f)["value"].alias("value")) for f in patchable_fields(dishes)])
+    whole = F.array(*[F.struct(F.lit(f).alias("field"), last_entry(f)["value"].alias("value")) for f in patchable_fields(dishes)])
     upserts = feed.filter("entity = 'dish' and action = 'upsert'").withColumn("changes", whole).select(*changes)
     writes["dishes"] = writes["dishes"].unionByName(upserts)
     return feed, upserts, writes
@@ -183,7 +184,7 @@ def dish_price_periods(feed: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     """
     feed, upserts, writes = _writes(feed, tables["dishes"])
     removed = _removals(writes, feed, tables)["dishes"].select("id", F.col("gone").alias("k"), F.lit(False).alias("exists"))
-    entry = _entry("price")
+    entry = last_entry("price")
     price = entry["value"].try_cast("decimal(18,2)")
     patches = feed.filter("entity = 'dish' and action = 'patch'").filter(
         entry.isNotNull() & (entry["value"].isNull() | price.isNotNull()))

@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.functions.text import normalized
 from larder.operators import views
 from larder.operators import warehouse as W
+from larder.operators.change_feed import settle_feed
+from larder.operators.history import row_versions, versioned_dimension, with_version_then
+from larder.operators.warehouse import order_item_lines
 from larder.plans.context import JobContext
+from larder.plans.operation_jobs import both_feeds
 from larder.plans.report_jobs import Star
 from larder.sources.store import complete_versions, read_months, write_months
 
@@ -131,3 +136,37 @@ def materialize_views(ctx: JobContext) -> DataFrame:
 
 def materialize_dashboard_views_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize_views(JobContext(spark, source_dir))
+
+
+#: Versioned dimensions: table, id column of order lines, key column, and the columns kept over time.
+VERSIONED = {"user": ("users", "user_id", "user_key", {"name": "string", "email": "string"}),
+             "restaurant": ("restaurants", "restaurant_id", "restaurant_key", {"name": "string", "address": "string"}),
+             "product": ("dishes", "menu_id", "product_key", {"name": "string", "category": "string"})}
+
+
+def versioned_load(ctx: JobContext) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Write user, restaurant and product dimensions with one row per version, and an order-item fact that points to them.
+
+    Returns the dimensions and the fact as written. Both change feeds make the versions.
+    """
+    tables = ctx.canon.tables
+    settled = settle_feed(both_feeds(ctx), tables)
+    fact = order_item_lines(ctx.canon.orders).filter("created_at is not null")
+    dimensions = {}
+    for name, (table, row_id, key, fields) in VERSIONED.items():
+        births = settled.upserts if table == "dishes" else settled.upserts.limit(0)
+        versions = row_versions(tables[table], settled.writes[table], settled.removals[table], births, fields)
+        if "category" in fields:
+            versions = versions.withColumn("category", F.nullif(normalized(F.col("category")), F.lit("")))
+        dimensions[name] = ctx.publish(versioned_dimension(versions, key), f"warehouse_history/dim_{name}", "orc")
+        fact = with_version_then(fact, dimensions[name], row_id, key)
+    return dimensions, ctx.publish(fact.drop("created_at"), "warehouse_history/fact_order_items", "orc")
+
+
+def versioned_warehouse_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load dimensions with their history; returns every order line with the names, address and category of its day."""
+    dimensions, lines = versioned_load(JobContext(spark, source_dir))
+    for name, (_, _, key, fields) in VERSIONED.items():
+        lines = lines.join(dimensions[name].select(key, *[F.col(f).alias(f"{name}_{f}") for f in fields]), key, "left")
+    return lines.select("order_id", "position", "user_name", "user_email", "restaurant_name", "restaurant_address", "product_name",
+                        F.col("product_category").alias("category"))

@@ -8,7 +8,9 @@ import random
 import pytest
 
 from larder.functions.asof import last_fact
-from larder.operators.history import items_at_past_prices
+from larder.operators.change_feed import apply_settled, settle_feed
+from larder.operators.history import items_at_past_prices, row_versions, versioned_dimension, with_version_then
+from larder.schemas import RAW
 
 DAY = lambda n: datetime.datetime(2025, 1, 1) + datetime.timedelta(days=n)
 
@@ -42,3 +44,28 @@ def test_lines_take_the_price_of_their_moment(spark):
     got = [(r["unit_price"], r["item_subtotal"], r["reason"]) for r in items_at_past_prices(lines, prices).orderBy("order_id").collect()]
     assert got == [(2.0, 4.0, None), (2.0, 2.0, None), (3.05, 9.15, None), (None, None, "not_on_menu"), (1.0, -2.0, None),
                    (None, None, "before_first_price"), (None, None, "before_first_price"), (None, None, None), (None, None, "unknown_dish")]
+
+
+def test_orders_point_to_the_versions_of_their_day(spark):
+    from test_change_feed import _replay, made_up_feed
+
+    frames, model, feed = made_up_feed(spark, 13)
+    settled = settle_feed(spark.createDataFrame(feed, RAW["change_requests"]), frames)
+    versions = row_versions(frames["dishes"], settled.writes["dishes"], settled.removals["dishes"], settled.upserts,
+                            {"name": "string", "restaurant_id": "long"})
+    dimension = versioned_dimension(versions, "version").cache()
+    moments = sorted({r[6] for r in feed})[::9]
+    rows = [(dish, at) for at in moments for dish in range(24)]
+    found = with_version_then(spark.createDataFrame(rows, "dish long, created_at timestamp_ntz"), dimension, "dish", "version")
+    got = {(r["dish"], r["created_at"]): (r["name"], r["restaurant_id"]) for r in found.join(dimension, "version", "left").collect()}
+    feed.sort(key=lambda r: (r[6], r[0]))
+    done = 0
+    for at in moments:
+        upto = sum(r[6] <= at for r in feed)
+        _replay(feed[done:upto], model)
+        done = upto
+        for dish in range(24):
+            row = model["dishes"].get(dish, {})
+            assert got[dish, at] == (row.get("name"), row.get("restaurant_id")), (dish, at)
+    last = {r["id"]: (r["name"], r["restaurant_id"]) for r in dimension.filter("valid_to is null").collect()}
+    assert last == {r["id"]: (r["name"], r["restaurant_id"]) for r in apply_settled(settled, frames)["dishes"].collect()}
