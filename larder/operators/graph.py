@@ -77,6 +77,13 @@ def _edge(df: DataFrame, type_: str, src, dst, weight=None) -> DataFrame:
                      w.alias("weight"))
 
 
+def referred_users(referrals: DataFrame, users: DataFrame) -> DataFrame:
+    """``(referrer_id, referred_id)``: who referred whom, each pair once and only if both users exist."""
+    return (referrals.select("referrer_id", "referred_id").distinct()
+            .join(users.select(F.col("id").alias("referrer_id")), "referrer_id", "left_semi")
+            .join(users.select(F.col("id").alias("referred_id")), "referred_id", "left_semi"))
+
+
 def graph_edges(users: DataFrame, restaurants: DataFrame, dishes: DataFrame, orders: DataFrame, zones: DataFrame,
                 referrals: DataFrame, contains: DataFrame, zone_graph: DataFrame,
                 zones_of_restaurants: DataFrame) -> DataFrame:
@@ -92,10 +99,7 @@ def graph_edges(users: DataFrame, restaurants: DataFrame, dishes: DataFrame, ord
     zone_names = zones.select(F.col("name").alias("zone"))
     located = _edge(zones_of_restaurants.join(zone_names, "zone", "left_semi"), "located_in",
                     F.col("restaurant_id"), F.col("zone"))
-    refs = (referrals.select("referrer_id", "referred_id").distinct()
-            .join(user_ids.withColumnRenamed("user_id", "referrer_id"), "referrer_id", "left_semi")
-            .join(user_ids.withColumnRenamed("user_id", "referred_id"), "referred_id", "left_semi"))
-    referred = _edge(refs, "referred", F.col("referrer_id"), F.col("referred_id"))
+    referred = _edge(referred_users(referrals, users), "referred", F.col("referrer_id"), F.col("referred_id"))
     contains_kept = contains.join(placed_orders.select("order_id"), "order_id", "left_semi")
     contains_e = _edge(contains_kept, "contains", F.col("order_id"), F.col("product_id"), F.col("quantity"))
     connects = _edge(zone_graph, "connects", F.col("src"), F.col("dst"), F.col("km"))

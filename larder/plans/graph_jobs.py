@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import graph as G
 from larder.operators import paths as P
+from larder.operators.reach import estimated_reach
 from larder.plans.context import JobContext
 
 NEIGHBORHOOD_DAY = "2025-12-31"
@@ -152,3 +153,11 @@ def closest_zone_pair_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bounded_zone_paths_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.bounded_walks(_graph(spark, source_dir).zone_graph, BOUNDED_ORIGIN)
+
+
+def approx_referral_reach_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per referring user, how many users they referred and about how many their chains of referrals reach."""
+    ctx = JobContext(spark, source_dir)
+    referred = G.referred_users(ctx.raw("referrals"), ctx.canon.users)
+    reach = estimated_reach(referred.select(F.col("referrer_id").alias("src"), F.col("referred_id").alias("dst")))
+    return reach.select(F.col("src").alias("user_id"), F.col("direct").alias("referred"), F.col("reach").alias("reach_estimate"))
