@@ -8,6 +8,8 @@ pairs of location and customer are kept, and the view is put together from these
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,7 @@ from larder.sources.raw import stream_raw
 from larder.sources.store import complete_versions, new_version, read_months, write_months, write_table
 from larder.streaming.orders import MONTH, merge_latest
 
+WRITERS = 4
 #: The key of each view; its other numeric columns are its measures.
 KEYS = {"revenue_by_month_category": (*MONTH, "category"), "activity_by_location": ("location_id",),
         "order_outcomes": (*MONTH, "restaurant_name"), "warehouse_peak_hours": ("hour", "weekday_name"),
@@ -57,31 +60,38 @@ def _order_facts(rows: DataFrame, star) -> DataFrame:
     return fact_order_items(canonical_orders(rows)[0], star.ctx.canon.dishes)
 
 
-def apply_orders_batch(spark: SparkSession, batch: DataFrame, star, store: str) -> None:
+def _empty_parts(spark: SparkSession, star) -> dict[str, DataFrame]:
+    """All stored tables without rows, for their schemas."""
+    no_bookings = fact_reservations(canonical_bookings(spark.createDataFrame([], RAW["bookings"]))[0])
+    return {**_order_parts(_order_facts(spark.createDataFrame([], RAW["food_orders"]), star), star), **_booking_parts(no_bookings, star)}
+
+
+def _write_parts(parts: dict[str, DataFrame], store: str, touched: DataFrame) -> None:
+    """Replace the touched months of several tables. They are small, so they are written side by side."""
+    with ThreadPoolExecutor(WRITERS) as pool:
+        list(pool.map(lambda name: write_months(parts[name], f"{store}/{name}", "parquet", touched), parts))
+
+
+def apply_orders_batch(spark: SparkSession, batch: DataFrame, star, store: str, schemas: dict[str, DataFrame]) -> None:
     """Bring the tables that come from orders up to date with one micro-batch."""
     touched, latest = merge_latest(spark, batch, f"{store}/latest_orders")
-    for name, part in _order_parts(cut_lineage(_order_facts(latest.drop(*MONTH), star)), star).items():
-        write_months(part, f"{store}/{name}", "parquet", touched.dropna())
-    _put_together(spark, star, store)
+    _write_parts(_order_parts(cut_lineage(_order_facts(latest.drop(*MONTH), star)), star), store, touched.dropna())
+    _put_together(spark, star, store, schemas)
 
 
-def apply_bookings_batch(spark: SparkSession, batch: DataFrame, star, store: str) -> None:
+def apply_bookings_batch(spark: SparkSession, batch: DataFrame, star, store: str, schemas: dict[str, DataFrame]) -> None:
     """Bring the tables that come from bookings up to date with one micro-batch."""
     batch = batch.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
     touched = cut_lineage(batch.select(*MONTH).distinct())
     seen = read_months(spark, f"{store}/bookings", batch.schema, "parquet").filter("id is not null").join(touched, MONTH, "left_semi")
     merged = cut_lineage(seen.select(*batch.columns).unionByName(batch).dropDuplicates(["id"]))
     write_months(merged, f"{store}/bookings", "parquet", touched)
-    for name, part in _booking_parts(fact_reservations(canonical_bookings(merged)[0]), star).items():
-        write_months(part, f"{store}/{name}", "parquet", touched)
-    _put_together(spark, star, store)
+    _write_parts(_booking_parts(fact_reservations(canonical_bookings(merged)[0]), star), store, touched)
+    _put_together(spark, star, store, schemas)
 
 
-def _put_together(spark: SparkSession, star, store: str) -> None:
+def _put_together(spark: SparkSession, star, store: str, schemas: dict[str, DataFrame]) -> None:
     """Write the three views over all time from the tables kept per month."""
-    no_orders = _order_facts(spark.createDataFrame([], RAW["food_orders"]), star)
-    no_bookings = fact_reservations(canonical_bookings(spark.createDataFrame([], RAW["bookings"]))[0])
-    schemas = {**_order_parts(no_orders, star), **_booking_parts(no_bookings, star)}
     part = lambda name: read_months(spark, f"{store}/{name}", schemas[name].schema, "parquet").filter(F.col(FILLED[name]).isNotNull())
     total = lambda *names: [F.sum(name).alias(name) for name in names]
     customers = part("location_customers").groupBy("location_id").agg(F.countDistinct("user_id").alias("customers"))
@@ -97,15 +107,15 @@ def _put_together(spark: SparkSession, star, store: str) -> None:
 
 def run_dashboard_views(spark: SparkSession, source_dir: str, star, store: str) -> dict[str, DataFrame]:
     """Apply the orders and bookings that have arrived; return the seven views as stored."""
+    schemas = _empty_parts(spark, star)
     for table, apply in (("food_orders", apply_orders_batch), ("bookings", apply_bookings_batch)):
         query = (stream_raw(spark, source_dir, table).writeStream
-                 .foreachBatch(lambda df, _, apply=apply: apply(spark, df, star, store))
+                 .foreachBatch(lambda df, _, apply=apply: apply(spark, df, star, store, schemas))
                  .option("checkpointLocation", f"{store}/_checkpoint_{table}").trigger(availableNow=True).start())
         query.awaitTermination()
     if not complete_versions(spark, f"{store}/customer_frequency"):
-        _put_together(spark, star, store)
-    empty = _order_parts(_order_facts(spark.createDataFrame([], RAW["food_orders"]), star), star)
-    monthly = {name: read_months(spark, f"{store}/{name}", empty[name].schema, "parquet").filter(F.col(FILLED[name]).isNotNull())
+        _put_together(spark, star, store, schemas)
+    monthly = {name: read_months(spark, f"{store}/{name}", schemas[name].schema, "parquet").filter(F.col(FILLED[name]).isNotNull())
                for name in MONTHLY}
     return {name: monthly[name] if name in monthly else spark.read.parquet(complete_versions(spark, f"{store}/{name}")[0]) for name in KEYS}
 
