@@ -8,6 +8,7 @@ overwrite, so rerunning a load after a failure leaves no duplicates.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from larder.operators.warehouse import order_item_lines
 from larder.plans.context import JobContext
 from larder.plans.operation_jobs import both_feeds
 from larder.plans.report_jobs import Star
+from larder.sources import catalog
 from larder.sources.store import complete_versions, read_months, write_months
 
 DIMENSIONS = ["dim_time", "dim_user", "dim_restaurant", "dim_product", "dim_location"]
@@ -50,8 +52,10 @@ def load_warehouse(ctx: JobContext) -> DataFrame:
         for name in DIMENSIONS]
     for name in FACTS:
         write_months(tables[name], ctx.path(_table(name)))
-        loaded = read_months(ctx.spark, ctx.path(_table(name)), tables[name].schema)
+        # Only what this run wrote: a month without source rows keeps its older rows and is not reported.
+        loaded = ctx.spark.read.schema(tables[name].schema).orc(complete_versions(ctx.spark, ctx.path(_table(name)))[0])
         written.append(loaded.select(F.lit(name).alias("table_name"), "year", "month"))
+    show_in_catalog(ctx, WAREHOUSE_TABLES)
     rows = reduce(DataFrame.unionByName, written)
     counts = rows.groupBy("table_name", "year", "month").agg(F.count(F.lit(1)).alias("rows"))
     expected = ctx.spark.createDataFrame([(name, None, None, 0) for name in DIMENSIONS], REPORT_SCHEMA)
@@ -59,6 +63,38 @@ def load_warehouse(ctx: JobContext) -> DataFrame:
     return counts.unionByName(empty)
 
 
+def catalog_schema(ctx: JobContext) -> str:
+    """The catalogue schema of the job's warehouse; every source folder has its own."""
+    return re.sub(r"\W", "_", f"larder_{ctx.store.rsplit('/', 1)[1]}").lower()
+
+
+def show_in_catalog(ctx: JobContext, names: list[str]) -> None:
+    """Let the warehouse tables that are declared in the catalogue show what was last loaded."""
+    schema = catalog_schema(ctx)
+    if ctx.spark.catalog.databaseExists(schema):
+        for name in names:
+            catalog.point_to_newest(ctx.spark, schema, name, ctx.path(_table(name)))
+
+
+def declare_warehouse(ctx: JobContext) -> str:
+    """Declare the seven warehouse tables and seven views in the catalogue where absent; return their schema's name."""
+    schema = catalog_schema(ctx)
+    ctx.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for name, table in star_tables(Star(ctx)).items():
+        catalog.declare_table(ctx.spark, schema, name, table.schema, ctx.path(_table(name)))
+    catalog.declare_views(ctx.spark, schema)
+    return schema
+
+
+def warehouse_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declare the warehouse in the catalogue and load it; returns one row per column of what can be queried by name."""
+    ctx = JobContext(spark, source_dir)
+    schema = declare_warehouse(ctx)
+    load_warehouse(ctx)
+    names = [(name, "table") for name in WAREHOUSE_TABLES] + [(name, "view") for name in catalog.VIEWS]
+    return reduce(DataFrame.unionByName, [catalog.describe(spark.table(f"{schema}.{name}"), name, kind) for name, kind in names])
+
+
 def warehouse_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily load of the star schema; returns one report row per dimension and per fact partition."""
     ctx = JobContext(spark, source_dir)
@@ -100,6 +136,7 @@ def incremental_load(ctx: JobContext, mark_table: str = "warehouse/_incremental_
         months = touched.filter(F.col("table_name") == name).select("year", "month")
         changed = fact.join(F.broadcast(months), ["year", "month"], "left_semi").select(*fact.columns)
         write_months(changed, ctx.path(_table(name)))
+    show_in_catalog(ctx, list(tables))
     ctx.write(spark.createDataFrame([(latest,)], "mark timestamp_ntz"), mark_table)
     return touched
 

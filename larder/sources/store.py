@@ -65,15 +65,20 @@ def write_months(df: DataFrame, path: str, fmt: str = "orc", touched: DataFrame
     write_table(months.hint("rebalance", "year", "month"), new_version(path), fmt, ("in_year", "in_month"))
 
 
+def month_folders(spark: SparkSession, path: str) -> dict[tuple[str, str], str]:
+    """The folder that holds each (year, month): that of the newest version that has it."""
+    newest: dict[tuple[str, str], str] = {}
+    for version in complete_versions(spark, path):
+        for folder in [m for year in _folders(spark, version) for m in _folders(spark, year)]:
+            year, month = (part.split("=")[1] for part in folder.rsplit("/", 2)[1:])
+            newest.setdefault((year, month), folder)
+    return newest
+
+
 def read_months(spark: SparkSession, path: str, schema, fmt: str = "orc") -> DataFrame:
     """Read each month from the newest version that has it."""
-    newest: dict[str, str] = {}
-    for version in complete_versions(spark, path):
-        for month in [m for year in _folders(spark, version) for m in _folders(spark, year)]:
-            newest.setdefault(month.removeprefix(version), month)
-    if not newest:
-        return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).schema(schema).load(sorted(newest.values()))
+    folders = month_folders(spark, path)
+    return spark.read.format(fmt).schema(schema).load(sorted(folders.values())) if folders else spark.createDataFrame([], schema)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
