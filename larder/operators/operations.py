@@ -235,17 +235,20 @@ def apply_field_changes(table: DataFrame, applied: DataFrame, fields: dict[str,
 # Snapshots: upserts, cancellations, deletes ------------------------------------------------------------------------
 
 def upsert_dishes(dishes: DataFrame, requests: DataFrame) -> DataFrame:
-    """Apply the latest upsert per dish id: insert new ids, overwrite existing ones, keep creation times."""
+    """Apply the latest upsert per dish id: insert new ids, overwrite existing ones, keep creation times.
+
+    A value that doesn't fit its field's type becomes null.
+    """
     ups = requests.filter((F.col("entity") == "dish") & (F.col("action") == "upsert"))
     latest = ups.groupBy("target_id").agg(F.max(F.struct(_key().alias("k"), "changes")).alias("_u")).select(
         F.col("target_id").alias("id"), F.col("_u.k.at").alias("at"), F.col("_u.changes").alias("changes"))
     created = dishes.select("id", F.col("created_at").alias("_old_created"))
     rows = latest.join(created, "id", "left").select(
-        "id", _change("restaurant_id")["value"].cast("long").alias("restaurant_id"),
+        "id", _change("restaurant_id")["value"].try_cast("long").alias("restaurant_id"),
         _change("name")["value"].alias("name"), _change("description")["value"].alias("description"),
-        _change("price")["value"].cast("decimal(18,2)").alias("price"),
-        _change("available")["value"].cast("boolean").alias("available"),
-        _change("prep_minutes")["value"].cast("int").alias("prep_minutes"),
+        _change("price")["value"].try_cast("decimal(18,2)").alias("price"),
+        _change("available")["value"].try_cast("boolean").alias("available"),
+        _change("prep_minutes")["value"].try_cast("int").alias("prep_minutes"),
         _change("category")["value"].alias("category"),
         F.coalesce("_old_created", "at").alias("created_at"), F.col("at").alias("updated_at"))
     untouched = dishes.join(latest.select("id"), "id", "left_anti")
@@ -352,14 +355,14 @@ def check_ownership(users: DataFrame, restaurants: DataFrame, dishes: DataFrame,
     c = changes.join(d, (F.col("entity") == "dish") & (F.col("target_id") == F.col("_did")), "left")
     target_rest = (F.when(F.col("entity") == "restaurant", F.col("target_id"))
                    .when(F.col("_did").isNotNull(), F.col("_drest"))
-                   .otherwise(_change("restaurant_id")["value"].cast("long")))
+                   .otherwise(_change("restaurant_id")["value"].try_cast("long")))
     c = (c.withColumn("_target_rest", target_rest)
          .join(u, F.col("requested_by") == F.col("_uid"), "left")
          .join(r, F.col("_target_rest") == F.col("_rid"), "left"))
     reason = (F.when(F.col("_uid").isNull(), F.lit("unknown_user"))
               .when(F.col("_role") != "admin", F.lit("wrong_role"))
               .when(F.col("_rid").isNull(), F.lit("unknown_restaurant"))
-              .when(F.col("_admin") != F.col("requested_by"), F.lit("not_owner")))
+              .when(~F.col("_admin").eqNullSafe(F.col("requested_by")), F.lit("not_owner")))
     change_rows = c.select(F.lit("change").alias("source"), "request_id", reason.alias("reason"))
     return customer(booking_requests, "booking").unionByName(customer(order_requests, "order")).unionByName(change_rows)
 

@@ -2,8 +2,7 @@
 
 Each round is a join over the current table of pairs. Where the number of
 rounds is data-dependent (the referral closure) the Spark driver only checks
-whether the frontier (or the set of improved pairs) is empty, and a round
-limit raises instead of returning a partial answer.
+whether the frontier (or the set of improved pairs) is empty.
 Lineage is cut with reliable checkpoints every few rounds.
 """
 
@@ -162,7 +161,7 @@ def bounded_walks(zone_graph: DataFrame, origin: str, max_hops: int = 4, k: int
                  .filter(~F.array_contains("used", F.col("_edge")))
                  .select(F.col("_to").alias("last"), F.concat("path", F.array("_to")).alias("path"),
                          F.concat("used", F.array("_edge")).alias("used"), (F.col("km") + F.col("_km")).alias("km"),
-                         (F.col("hops") + 1).alias("hops"))).persist()
+                         (F.col("hops") + 1).alias("hops")))
         levels.append(walks)
     allw = levels[0]
     for lv in levels[1:]:

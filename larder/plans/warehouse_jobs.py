@@ -110,15 +110,21 @@ def read_warehouse(ctx: JobContext, name: str) -> DataFrame | None:
 
 
 def incremental_load(ctx: JobContext, mark_table: str = "warehouse/_incremental_mark") -> DataFrame:
-    """Rewrite only the fact months touched by rows changed since the stored mark, then advance the mark."""
+    """Rewrite only the fact months touched by rows changed since the stored mark, then advance the mark.
+
+    The new mark is taken first. Rows that arrive later are above it, so the next run finds their months.
+    """
     spark = ctx.spark
     stored = ctx.read(mark_table)
     mark = stored.first()["mark"] if stored is not None else None
     raw_orders = ctx.raw("food_orders")
     raw_bookings = ctx.raw("bookings")
 
+    latest = raw_orders.select("updated_at").unionByName(raw_bookings.select("updated_at")).agg(F.max("updated_at")).first()[0]
+
     def changed(df):
-        return df if mark is None else df.filter(F.col("updated_at") > F.lit(mark))
+        upto = df.filter(F.col("updated_at") <= F.lit(latest))
+        return upto if mark is None else upto.filter(F.col("updated_at") > F.lit(mark))
 
     order_months = (changed(raw_orders).filter(F.col("created_at").isNotNull())
                     .select(F.year("created_at").alias("year"), F.month("created_at").alias("month")).distinct())
@@ -128,8 +134,6 @@ def incremental_load(ctx: JobContext, mark_table: str = "warehouse/_incremental_
     touched = ctx.publish(touched, "warehouse/_incremental_touched")
     if touched.isEmpty():
         return touched
-    latest = raw_orders.select("updated_at").unionByName(raw_bookings.select("updated_at")).agg(
-        F.max("updated_at").alias("m")).first()["m"]
     star = Star(ctx)
     tables = {"fact_order_items": star.fact_orders, "fact_reservations": star.fact_reservations}
     for name, fact in tables.items():

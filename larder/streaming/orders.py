@@ -76,19 +76,26 @@ def hourly_activity(latest: DataFrame) -> DataFrame:
                       round_money(F.col("_rev")).alias("revenue"))
 
 
-def _usable(batch: DataFrame) -> DataFrame:
+def _usable(latest: DataFrame) -> DataFrame:
+    """Latest versions with a time and a known status; an order whose latest version has neither does not count at all."""
     status = normalized(F.col("status"))
-    return batch.filter(F.col("created_at").isNotNull() & status.isin(*ORDER_STATUSES)).withColumn("status", status)
+    return latest.filter(F.col("created_at").isNotNull() & status.isin(*ORDER_STATUSES)).withColumn("status", status)
 
 
 def apply_hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
-    """Apply one micro-batch: update latest versions, recompute the touched months' hours, emit changed windows."""
-    touched, merged = merge_latest(spark, _usable(batch).select(*ORDER_COLUMNS), f"{store}/latest_orders")
-    hours = (hourly_activity(merged).withColumn("year", F.year("window_start"))
-             .withColumn("month", F.month("window_start")))
+    """Apply one micro-batch: update latest versions, recompute the touched months' hours, emit changed windows.
+
+    A window that has lost its last order is emitted with 0 orders.
+    """
+    touched, merged = merge_latest(spark, batch.select(*ORDER_COLUMNS), f"{store}/latest_orders")
+    hours = cut_lineage(hourly_activity(_usable(merged)).withColumn("year", F.year("window_start"))
+                        .withColumn("month", F.month("window_start")))
+    before = read_months(spark, f"{store}/hourly", hours.schema, "parquet").filter("window_start is not null").join(touched, MONTH, "left_semi")
+    counts = F.struct("orders", "revenue")
+    pairs = cut_lineage(before.select("window_start", counts.alias("old")).join(hours.select("window_start", counts.alias("new")), "window_start", "full"))
+    changed = pairs.filter(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "window_start", F.coalesce("new.orders", F.lit(0)).alias("orders"), F.coalesce("new.revenue", F.lit(0.0)).alias("revenue"))
     write_months(hours, f"{store}/hourly", "parquet", touched)
-    changed = hours.join(batch.select(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("window_start"))
-                         .distinct(), "window_start", "left_semi")
     write_table(changed.withColumn("batch_id", F.lit(batch_id)), f"{store}/updates", partition_by=("batch_id",),
                 dynamic=True)
 

@@ -66,7 +66,11 @@ def test_order_streams_equal_batch_over_several_runs(spark, order_files, tmp_pat
         from larder.sources.store import read_months
         kept = read_months(spark, str(tmp_path / "facts/quarantine"), bad.schema, "parquet").filter("id is not null")
         assert sorted(r["id"] for r in kept.collect()) == sorted(r["id"] for r in bad.collect())
-    assert [(r["window_start"].month, r["orders"]) for r in hours.orderBy("window_start").collect()] == [(1, 1), (1, 1), (2, 1)]
+    # Order 1 was last seen with an unusable status, so it does not count, and its hour was emitted again when it emptied.
+    assert [(r["window_start"].month, r["window_start"].day, r["orders"]) for r in hours.orderBy("window_start").collect()] == [(1, 9, 1), (2, 1, 1)]
+    emitted = spark.read.parquet(str(tmp_path / "hours/updates")).orderBy("batch_id", "window_start").collect()
+    assert [(r["batch_id"], r["window_start"].month, r["window_start"].day, r["orders"]) for r in emitted] == [
+        (0, 1, 5, 1), (0, 2, 1, 1), (1, 1, 5, 0), (1, 3, 1, 1), (2, 1, 9, 1), (2, 3, 1, 0)]
 
 
 def test_booking_stream_equals_batch(spark, small):
