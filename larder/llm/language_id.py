@@ -92,11 +92,15 @@ def learn_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     return {lang: vector for lang, vector in sorted(prototypes.items()) if vector.any()}
 
 
-def _judge(spark: SparkSession, prototypes: dict[str, np.ndarray]) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """A function for tasks that gives each text's language, score and number of trigrams."""
+def _judge(spark: SparkSession, prototypes: dict[str, np.ndarray],
+           contrast: bool = True) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """A function for tasks that gives each text's language, its cosines in ascending order, and its number of trigrams.
+
+    With ``contrast``, what all prototypes have in common is taken off first, which tells close languages apart.
+    """
     langs, classes, letters = np.array([*prototypes, UNDETERMINED], object), letter_classes(), letter_vectors()
     matrix = np.array([v / np.linalg.norm(v) for v in prototypes.values()]).reshape(-1, DIMENSIONS)
-    if len(matrix) > 1:
+    if contrast and len(matrix) > 1:
         matrix = matrix - matrix.mean(axis=0)
         matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
     matrix = matrix.T.astype(np.float32)
@@ -114,8 +118,7 @@ def _judge(spark: SparkSession, prototypes: dict[str, np.ndarray]) -> Callable[[
         cosines = np.maximum(products / np.maximum(length, 1), -1)
         ranked = np.sort(cosines, axis=0)
         best = np.where(known, cosines.argmax(axis=0), len(langs) - 1)
-        score = np.where(known, np.clip((ranked[-1] - ranked[-2 if len(ranked) > 1 else -1]) / 2, 0, 1), 0.0)
-        return pa.array(langs[best], pa.string()), score, np.bincount(owner, minlength=n)
+        return pa.array(langs[best], pa.string()), np.where(known, ranked, 0.0), np.bincount(owner, minlength=n)
 
     return judge
 
@@ -132,25 +135,28 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, score, _ = judge(batch.column(1))
+            langs, ranked, _ = judge(batch.column(1))
+            score = np.clip((ranked[-1] - ranked[-2 if len(ranked) > 1 else -1]) / 2, 0, 1)
             yield pa.RecordBatch.from_arrays([batch.column(0), langs, pa.array(score)], ["doc_id", "lang_pred", "score"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
-def keep_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], least_score: float,
+def keep_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], least_cosine: float,
                    text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is in one of the languages with at least ``least_score``.
+    """The rows of ``docs``, unchanged, whose text has a cosine of ``least_cosine`` or more to the prototype of a language.
 
-    Short texts score less even if they are clean, so below ``ENOUGH_TRIGRAMS`` the least score shrinks with the length.
+    How near the other languages are does not matter, so close languages keep their texts. Short texts have smaller cosines
+    even if they are clean, so below ``ENOUGH_TRIGRAMS`` the least cosine shrinks with the length. Null texts and those
+    without a letter go. Repeated rows are judged each.
     """
-    judge, at = _judge(docs.sparkSession, prototypes), docs.columns.index(text_col)
+    judge, at = _judge(docs.sparkSession, prototypes, contrast=False), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, score, length = judge(batch.column(at))
-            kept = (score >= least_score * np.minimum(length / ENOUGH_TRIGRAMS, 1)) & (langs.to_numpy(zero_copy_only=False) != UNDETERMINED)
+            langs, ranked, length = judge(batch.column(at))
+            kept = (ranked[-1] >= least_cosine * np.minimum(length / ENOUGH_TRIGRAMS, 1)) & (langs.to_numpy(zero_copy_only=False) != UNDETERMINED)
             yield batch.filter(pa.array(kept))
 
     return docs.mapInArrow(run, docs.schema)

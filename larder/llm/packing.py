@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from larder.session import cut_lineage
 
@@ -43,6 +44,26 @@ def read_vocabulary(tokenizer_file: str) -> tuple[dict[bytes, int], dict[str, in
     return {bytes(byte_of[c] for c in t): i for t, i in stored["model"]["vocab"].items() if t not in added}, added
 
 
+def _encoder(ranks: dict[bytes, int], added: dict[str, int], stored: str) -> Callable[[str], list[int]]:
+    """The function from a text to its ids.
+
+    ``tiktoken`` is several times faster but gives up on very long runs of white space; such texts go to ``tokenizers``,
+    which reads the vocabulary file's content ``stored`` and gives the same ids.
+    """
+    fast = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    patient: list[Tokenizer] = []
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            if not patient:
+                patient.append(Tokenizer.from_str(stored))
+            return patient[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def cut(total: int, capacity: int) -> list[tuple[int, int]]:
     """Start and length of each piece: full pieces at the end, the shorter one, if any, first."""
     first = total % capacity or min(total, capacity)
@@ -57,15 +78,15 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
     A document is its text's ids (none for a null text) and ``end_id``. With ``keep_ids`` the column ``ids`` holds the
     ids themselves as little-endian 32-bit integers. The string of an added token in a text becomes that token.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    with open(tokenizer_file, encoding="utf-8") as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast((*read_vocabulary(tokenizer_file), file.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, added = vocabulary.value
-        encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        encode = _encoder(*vocabulary.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     own = ids[start : start + length].tobytes()
                     rows.append((doc_id, piece, start, length, zlib.crc32(own), own if keep_ids else None))

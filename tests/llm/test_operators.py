@@ -92,7 +92,7 @@ def tokenizer_file(tmp_path_factory) -> str:
 
 
 def test_packing_keeps_every_token(spark, odd_texts, tokenizer_file):
-    texts = [*odd_texts, "a <|end|> b", "<|end|><|end|>kar  <|end|>\n<|end"]
+    texts = [*odd_texts, " " * 10**6 + "kar", "a <|end|> b", "<|end|><|end|>kar  <|end|>\n<|end"]
     rows = packing.pack_documents(documents(spark, texts), tokenizer_file, 256, 0, keep_ids=True).collect()
     model = Tokenizer.from_file(tokenizer_file)
     for k, text in enumerate(texts):
@@ -263,10 +263,35 @@ def test_only_texts_in_a_learned_language_stay(spark):
     letters = list("abcdefghijklmnopqrstuvwxyz")
     texts = [text(k, known[lang], n) for lang in known for n in (3, 30, 300) for k in range(100, 105)]
     foreign = [text(k, letters, 600) for k in range(40)]
-    kept = language_id.keep_languages(documents(spark, texts + foreign), prototypes, corpus_pipeline.LEAST_LANGUAGE_SCORE)
+    kept = language_id.keep_languages(documents(spark, texts + foreign), prototypes, corpus_pipeline.LEAST_LANGUAGE_COSINE)
     assert {r["doc_id"] for r in kept.collect()} == set(range(len(texts)))
 
 
+def test_close_languages_and_a_single_one_keep_their_texts(spark):
+    """Two made-up languages share 35 of 38 syllables; a text in random letters is in neither."""
+    rng = random.Random(6)
+    syllables = [a + b for a in "bdfgklmnprst" for b in ("a", "ei", "on", "ul")]
+    known = {"xx": syllables[:38], "yy": syllables[3:41]}
+    text = lambda parts, n: " ".join("".join(rng.choice(parts) for _ in range(rng.randint(1, 3))) for _ in range(n))
+    texts, langs = [text(known[lang], 100) for lang in known for _ in range(40)], [lang for lang in known for _ in range(40)]
+    foreign = [text("abcdefghijklmnopqrstuvwxyz", 300) for _ in range(40)]
+    for used in (known, ["xx"]):
+        docs = documents(spark, texts + foreign, [lang if lang in used else None for lang in langs] + [None] * 40)
+        kept = language_id.keep_languages(docs, language_id.learn_prototypes(docs), corpus_pipeline.LEAST_LANGUAGE_COSINE)
+        assert {r["doc_id"] for r in kept.collect()} == set(range(80))
+
+
+def test_shards_are_written_and_read_back(spark, tmp_path):
+    docs = documents(spark, [f"text {k}" for k in range(103)] + [None, ""])
+    placed = sharding.shuffle_into_shards(docs, 4)
+    sharding.write_shards(placed, str(tmp_path / "shards"))
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(map(str, back.select(*placed.columns).collect())) == sorted(map(str, placed.collect()))
+    for shard in range(4):
+        own = spark.read.parquet(str(tmp_path / f"shards/shard={shard}")).collect()
+        assert sorted(r["slot"] for r in own) == list(range(len(own))) and len(own) in (26, 27)
+
+
 def test_quality_on_held_out_texts(spark):
     texts = [prose(k, 60) if k % 2 else prose(k, 60).replace(" ", " ### ") for k in range(300)]
     docs = documents(spark, [*texts, None, ""])
