@@ -223,13 +223,42 @@ def test_every_copy_within_a_document_is_found(spark):
     assert left[0] == texts[0] and left[1].split() == f"{prose(62, 80)} {prose(63, 30)}".split()
 
 
-def test_window_keys_and_contents():
+def test_near_copies_made_of_frequent_lines_are_found(spark):
+    rng = random.Random(5)
+    lines = [prose(k, 9) for k in range(1000, 1040)]
+    held = [" ".join(rng.sample(lines, 7)) for _ in range(200)]
+    texts = [f"{prose(k, 30)} {passage} {prose(k + 5000, 30)}" for k, passage in enumerate(held)]
+    texts += [" ".join(rng.sample(lines, 20)) for _ in range(400)]
+    for k, passage in enumerate(held):
+        words = passage.split()
+        words[rng.randrange(8, 55)] = "changed"
+        texts.append(f"{prose(k + 7000, 20)} {' '.join(words)} {prose(k + 9000, 40)}")
+    found = found_words(passages.repeated_passages(documents(spark, texts)).collect())
+    assert sum(len(found.get(600 + k, set()) & set(range(20, 83))) >= 50 for k in range(200)) >= 196
+
+
+def test_signatures_are_those_of_all_stretches():
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        width, values = int(rng.integers(1, 9)), int(rng.choice([3, 8, 1000]))
+        texts = [rng.integers(1, values, rng.integers(0, 30)).astype(np.uint64) for _ in range(4)]
+        expected = set()
+        for text, shingles in enumerate(texts):
+            for band in range(passages.BANDS):
+                one, two = (passages.least_hashes(shingles, 1, 2 * band + k) if len(shingles) else [] for k in (1, 2))
+                for start in range(len(shingles)):
+                    for end in range(start + width, len(shingles) + 1):
+                        least = [hashes[start:end].min(keepdims=True) for hashes in (one, two)]
+                        expected.add((int(passages.band_keys(*least, band)[0]), text))
+        keys, of, first, last, _ = passages.signatures(texts, width)
+        assert sorted(zip(keys.tolist(), of.tolist())) == sorted(expected)
+        assert (last - first + 1 >= width).all()
+
+
+def test_window_contents():
     shingles = np.random.default_rng(3).integers(0, 1 << 60, 90).astype(np.uint64)
     shingles[50:80] = shingles[10:40]
-    keys, contents = passages.window_keys(shingles, 11), passages.window_contents(shingles, 11)
-    assert keys.shape == (passages.BANDS, 80) and contents.shape == (80,)
-    assert (keys % passages.BANDS == np.arange(passages.BANDS)[:, None]).all()
-    assert (keys[:, 10:30] == keys[:, 50:70]).all()
+    contents = passages.window_contents(shingles, 11)
     assert [[j for j in range(80) if contents[j] == c] for c in contents] == [
         [k, k + 40] if 10 <= k < 30 else [k - 40, k] if 50 <= k < 70 else [k] for k in range(80)]
 
