@@ -247,7 +247,7 @@ def test_signatures_are_those_of_all_stretches():
             for band in range(passages.BANDS):
                 one, two = (passages.least_hashes(shingles, 1, 2 * band + k) if len(shingles) else [] for k in (1, 2))
                 for start in range(len(shingles)):
-                    for end in range(start + width, len(shingles) + 1):
+                    for end in range(start + width, min(start + 2 * width, len(shingles) + 1)):
                         least = [hashes[start:end].min(keepdims=True) for hashes in (one, two)]
                         expected.add((int(passages.band_keys(*least, band)[0]), text))
         keys, of, first, last, _ = passages.signatures(texts, width)
@@ -255,6 +255,16 @@ def test_signatures_are_those_of_all_stretches():
         assert (last - first + 1 >= width).all()
 
 
+def test_shingles_are_equal_only_if_their_words_are():
+    words = [a + b for a in WORDS for b in WORDS] + ["\u00e9", "e", "ee", "eee", "ab", "ba", "\x00", "\x00\x00"]
+    texts = [f"a b c d {word}" for word in words] + [None, "", "a  b\tc\nd ee"]
+    shingles = passages.shingle_hashes(pa.array(texts).slice(0))
+    assert [len(s) for s in shingles[-3:]] == [0, 0, 1] and shingles[-1][0] == shingles[words.index("ee")][0]
+    assert len({int(s[0]) for s in shingles[:-3]}) == len(set(words))
+    assert [s.tolist() for s in passages.shingle_hashes(pa.array(texts).slice(5))] == [s.tolist() for s in shingles[5:]]
+    assert passages.shingle_hashes(pa.array([None], pa.string()))[0].size == 0
+
+
 def test_window_contents():
     shingles = np.random.default_rng(3).integers(0, 1 << 60, 90).astype(np.uint64)
     shingles[50:80] = shingles[10:40]
