@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.operators import graph as G
 from larder.operators import paths as P
 from larder.operators.reach import estimated_reach
+from larder.operators.rings import rings
 from larder.plans.context import JobContext
 
 NEIGHBORHOOD_DAY = "2025-12-31"
@@ -161,3 +162,11 @@ def approx_referral_reach_job(spark: SparkSession, source_dir: str) -> DataFrame
     referred = G.referred_users(ctx.raw("referrals"), ctx.canon.users)
     reach = estimated_reach(referred.select(F.col("referrer_id").alias("src"), F.col("referred_id").alias("dst")))
     return reach.select(F.col("src").alias("user_id"), F.col("direct").alias("referred"), F.col("reach").alias("reach_estimate"))
+
+
+def referral_rings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who referred each other in a circle, so that their referral bonuses can be reviewed."""
+    ctx = JobContext(spark, source_dir)
+    referred = G.referred_users(ctx.raw("referrals"), ctx.canon.users)
+    found = rings(referred.select(F.col("referrer_id").alias("src"), F.col("referred_id").alias("dst")))
+    return found.select(F.col("node").alias("user_id"), F.col("ring").alias("ring_id"), "members")
