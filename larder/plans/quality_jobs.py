@@ -29,13 +29,14 @@ def run_analyses(ctx: JobContext) -> dict[str, DataFrame]:
 
 
 def write_canonical(ctx: JobContext) -> dict[str, DataFrame]:
-    """Write canonical tables and quarantines; return the written canonical tables."""
+    """Write canonical tables and quarantines; return the written canonical tables, which later steps of the job read."""
     out = {}
     for name in CANONICAL:
         bad = ctx.canon.quarantine(name)
         if bad is not None:
             ctx.write(bad, f"quarantine/{name}")
         out[name] = ctx.publish(getattr(ctx.canon, name), f"canonical/{name}")
+        ctx.canon.read_from(name, out[name])
     return out
 
 
@@ -56,14 +57,18 @@ def graph_suite(g: GraphBuild, vertices: DataFrame, edges: DataFrame) -> DataFra
     return Q.graph_checks(g.ctx.spark, G.graph_census(vertices, edges), vertices, queries)
 
 
-def check_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row-count suite over canonical tables, analysis results, dashboard snapshots and the warehouse."""
-    ctx = JobContext(spark, source_dir)
+def write_row_counts(ctx: JobContext) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Write all tables that the row-count suite covers; return the suite and the analysis results, both as written."""
     canonical = write_canonical(ctx)
     load_warehouse(ctx).count()
     analyses = run_analyses(ctx)
     materialize_views(ctx)
-    return ctx.publish(row_count_suite(ctx, canonical, analyses).coalesce(1), "checks/row_counts")
+    return ctx.publish(row_count_suite(ctx, canonical, analyses).coalesce(1), "checks/row_counts"), analyses
+
+
+def check_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row-count suite over canonical tables, analysis results, dashboard snapshots and the warehouse."""
+    return write_row_counts(JobContext(spark, source_dir))[0]
 
 
 def check_analytics_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,10 +83,18 @@ def check_graph_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Roll-up of the row-count, analytics and graph suites."""
-    checks = (check_row_counts_job(spark, source_dir).unionByName(check_analytics_job(spark, source_dir))
-              .unionByName(check_graph_job(spark, source_dir)))
-    return Q.check_summary(checks)
+    """Roll-up of the row-count, analytics and graph suites.
+
+    The suites share the written canonical tables and analysis results. Each is written before the next one starts, so the
+    Spark driver never plans all checks at once.
+    """
+    ctx = JobContext(spark, source_dir)
+    row_counts, analyses = write_row_counts(ctx)
+    analytics = ctx.publish(Q.analytics_checks(*(analyses[name] for name in ANALYSES)).coalesce(1), "checks/analytics")
+    g = GraphBuild(ctx)
+    vertices, edges = ctx.publish(g.vertices, "graph/vertices"), ctx.publish(g.edges, "graph/edges")
+    graph = ctx.publish(graph_suite(g, vertices, edges).coalesce(1), "checks/graph")
+    return Q.check_summary(row_counts.unionByName(analytics).unionByName(graph))
 
 
 def nightly_refresh(ctx: JobContext) -> DataFrame:
