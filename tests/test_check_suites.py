@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.plans.context import JobContext
 from larder.plans.quality_jobs import write_canonical
+from larder.session import cut_lineage
 from larder.sources.store import write_table
 
 
@@ -36,3 +37,14 @@ def test_a_written_table_leaves_no_shuffle_files(spark, tmp_path):
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
     assert spark.read.parquet(f"file:{tmp_path}/table").count() == 10
+
+
+def test_a_cut_lineage_leaves_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    cut = cut_lineage(counts)
+    end = time.monotonic() + 20
+    while shuffle_files(spark) - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert sorted(cut.collect()) == sorted(counts.collect()) == [(k, 100) for k in range(10)]
